@@ -48,6 +48,7 @@ class Link:
     name: str
     keys: tuple[str, ...]  # staged key columns, in hash order
     hub_columns: tuple[str, ...]  # one hub-hash column per key, same order
+    hubs: tuple[str, ...] = ()  # hub holding each key, same order
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,7 @@ BEER_VAULT = VaultModel(
             "link_brewery_beer",
             keys=("brewery_id", "id"),
             hub_columns=("brewery_hash_key", "beer_hash_key"),
+            hubs=("hub_brewery", "hub_beer"),
         ),
     ),
     satellites=(
