@@ -1,8 +1,282 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the tables as views named after them. The SQL takes a
-different route from the Spark plans (for example, history is rebuilt from
-set logic rather than replayed), so agreement between the two is a real check.
+different, brute-force route from the Spark plans (for example, counts over
+time test every row against every load time), so agreement is a real check.
+Queries whose result is not fixed (which duplicate survives, sampled rows,
+approximate counts, jobs that write) have no entry.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# A text is a number: optional sign, digits with optional fraction, optional exponent.
+NUMBER_RE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def _num(c: str) -> str:
+    return f"coalesce(regexp_full_match({c}, '{NUMBER_RE}'), false)"
+
+
+def _whole(c: str) -> str:
+    return f"CASE WHEN {_num(c)} THEN TRY_CAST(TRY_CAST(trim({c}) AS DECIMAL(38,0)) AS BIGINT) END"
+
+
+CLEANSED_SQL = f"""
+SELECT batch_id, lower(name) AS name, id, brewery_id, cat_id, style_id,
+       CASE WHEN {_num('alcohol_by_volume')} THEN TRY_CAST(trim(alcohol_by_volume) AS DECIMAL(4,2)) END
+         AS alcohol_by_volume,
+       {_whole('international_bitterness_units')} AS international_bitterness_units,
+       {_whole('standard_reference_method')} AS standard_reference_method,
+       lower(description) AS description, lower(style) AS style, lower(category) AS category,
+       lower(brewer) AS brewer, lower(address) AS address, lower(city) AS city,
+       lower(state) AS state, lower(country) AS country,
+       max(coordinates) AS coordinates, website
+FROM beer_feed
+WHERE {_num('id')} AND {_num('brewery_id')}
+GROUP BY ALL
+"""
+
+_B1 = "(SELECT snapshot_at FROM load_batches WHERE batch_id = 1)"
+_KEYS1 = f"(SELECT DISTINCT id, brewery_id FROM ({CLEANSED_SQL}) WHERE batch_id = 1)"
+
+
+def _view(valid: str, known: str) -> str:
+    return f"""
+SELECT hb.id AS brewery_id, sb.brewer, sb.city, he.id AS beer_id, se.name, se.style
+FROM hub_brewery hb
+JOIN sat_brewery sb ON sb.hash_key = hb.hash_key AND {valid.format(t='sb')}
+JOIN link_brewery_beer l ON l.brewery_hash_key = hb.hash_key AND {known.format(t='l')}
+JOIN satl_brewery_beer e ON e.hash_key = l.hash_key AND {valid.format(t='e')}
+JOIN hub_beer he ON he.hash_key = l.beer_hash_key AND {known.format(t='he')}
+JOIN sat_beer se ON se.hash_key = he.hash_key AND {valid.format(t='se')}
+WHERE {known.format(t='hb')}
+"""
+
+
+_AT = "TIMESTAMP '2023-05-15 00:00:00'"
+_VALID_AT = "{t}.valid_from <= " + _AT + " AND ({t}.valid_to IS NULL OR " + _AT + " < {t}.valid_to)"
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_cleanse": CLEANSED_SQL,
+    "quarantine_bad_feed_rows": f"""
+SELECT batch_id, extracted_at, id, brewery_id, name,
+       CASE WHEN NOT {_num('id')} AND NOT {_num('brewery_id')} THEN 'bad_both'
+            WHEN NOT {_num('id')} THEN 'bad_id' ELSE 'bad_brewery_id' END AS reason
+FROM beer_feed WHERE NOT ({_num('id')} AND {_num('brewery_id')})
+""",
+    "feed_key_conflicts": f"""
+SELECT batch_id, id, brewery_id, count(*) AS variants FROM ({CLEANSED_SQL})
+GROUP BY ALL HAVING count(*) >= 2
+""",
+    "brewery_payload_conflicts": f"""
+SELECT batch_id, brewery_id, count(*) AS payloads, count(DISTINCT city) AS cities
+FROM (SELECT DISTINCT batch_id, brewery_id, brewer, address, city, state, country, coordinates, website
+      FROM ({CLEANSED_SQL}))
+GROUP BY ALL HAVING count(*) >= 2
+""",
+    "hash_keys": f"""
+SELECT DISTINCT batch_id, id, brewery_id, md5(id) AS beer_hash_key, md5(brewery_id) AS brewery_hash_key,
+       md5(brewery_id || ';' || id) AS link_hash_key
+FROM ({CLEANSED_SQL})
+""",
+    "hash_sql_function": f"""
+SELECT DISTINCT batch_id, id, brewery_id, md5(coalesce(id, '')) AS sql_beer_hash,
+       md5(coalesce(brewery_id, '') || ';' || coalesce(id, '')) AS sql_link_hash
+FROM ({CLEANSED_SQL})
+""",
+    "staged_sorted_by_id": f"""
+SELECT batch_id, id, brewery_id,
+       row_number() OVER (PARTITION BY batch_id ORDER BY id COLLATE "C", brewery_id COLLATE "C") AS position
+FROM (SELECT DISTINCT batch_id, id, brewery_id FROM ({CLEANSED_SQL}))
+""",
+    "add_column": f"SELECT *, CAST(NULL AS BIGINT) AS pk FROM ({CLEANSED_SQL})",
+    "drop_column": f"SELECT * EXCLUDE (standard_reference_method) FROM ({CLEANSED_SQL})",
+    "load_date_text": """
+SELECT batch_id, strftime(snapshot_at, '%Y-%m-%d %H:%M:%S') AS load_date,
+       CAST(strftime(snapshot_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS load_ts
+FROM load_batches
+""",
+    "hub_beer_load": f"""
+SELECT md5(id) AS hash_key, {_B1} AS valid_from, 'beer_database' AS source, {_whole('id')} AS id
+FROM (SELECT DISTINCT id FROM {_KEYS1}) WHERE md5(id) NOT IN (SELECT hash_key FROM hub_beer)
+""",
+    "hub_brewery_load": f"""
+SELECT md5(brewery_id) AS hash_key, {_B1} AS valid_from, 'beer_database' AS source,
+       {_whole('brewery_id')} AS id
+FROM (SELECT DISTINCT brewery_id FROM {_KEYS1}) WHERE md5(brewery_id) NOT IN (SELECT hash_key FROM hub_brewery)
+""",
+    "link_brewery_beer_load": f"""
+SELECT md5(brewery_id || ';' || id) AS hash_key, {_B1} AS valid_from, 'beer_database' AS source,
+       md5(brewery_id) AS brewery_hash_key, md5(id) AS beer_hash_key
+FROM {_KEYS1} WHERE md5(brewery_id || ';' || id) NOT IN (SELECT hash_key FROM link_brewery_beer)
+""",
+    "effectivity_open": f"""
+SELECT DISTINCT md5(brewery_id || ';' || id) AS hash_key, {_B1} AS valid_from,
+       CAST(NULL AS TIMESTAMP) AS valid_to, 'beer_database' AS source
+FROM {_KEYS1}
+WHERE md5(brewery_id || ';' || id) NOT IN (SELECT hash_key FROM satl_brewery_beer WHERE valid_to IS NULL)
+""",
+    "effectivity_close": f"""
+SELECT hash_key, valid_from,
+       CASE WHEN valid_to IS NULL AND NOT EXISTS (
+              SELECT 1 FROM {_KEYS1} k WHERE md5(k.brewery_id || ';' || k.id) = s.hash_key)
+            THEN {_B1} ELSE valid_to END AS valid_to, source
+FROM satl_brewery_beer s
+""",
+    "sat_close_deleted": f"""
+SELECT hash_key, valid_from,
+       CASE WHEN valid_to IS NULL AND NOT EXISTS (SELECT 1 FROM {_KEYS1} k WHERE md5(k.id) = s.hash_key)
+            THEN {_B1} ELSE valid_to END AS valid_to,
+       source, name, alcohol_by_volume, international_bitterness_units, description, style, category
+FROM sat_beer s
+""",
+    "current_view": _view("{t}.valid_to IS NULL", "true"),
+    "as_of_view": _view(_VALID_AT, "{t}.valid_from <= " + _AT),
+    "sat_current": "SELECT * FROM sat_beer WHERE valid_to IS NULL",
+    "beer_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_beer WHERE hash_key = md5('42')",
+    "brewery_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_brewery WHERE hash_key = md5('1')",
+    "find_beer_by_name": """
+SELECT s.hash_key, h.id AS beer_id, s.valid_from, s.valid_to, s.name, s.style
+FROM sat_beer s LEFT JOIN hub_beer h ON h.hash_key = s.hash_key WHERE s.name = 'hazy otter ipa'
+""",
+    "beer_brewery_periods": """
+SELECT (SELECT min(id) FROM hub_brewery hb WHERE hb.hash_key = l.brewery_hash_key) AS brewery_id,
+       e.hash_key AS link_hash_key, e.valid_from, e.valid_to, e.valid_to IS NULL AS is_current
+FROM satl_brewery_beer e
+JOIN (SELECT DISTINCT hash_key, brewery_hash_key FROM link_brewery_beer WHERE beer_hash_key = md5('42')) l
+  ON l.hash_key = e.hash_key
+""",
+    "bridge_current_brewery_beer": """
+SELECT l.hash_key AS link_hash_key,
+       (SELECT min(id) FROM hub_brewery h WHERE h.hash_key = l.brewery_hash_key) AS brewery_id,
+       (SELECT min(id) FROM hub_beer h WHERE h.hash_key = l.beer_hash_key) AS beer_id,
+       (SELECT max(valid_from) FROM satl_brewery_beer e WHERE e.hash_key = l.hash_key AND e.valid_to IS NULL)
+         AS effective_from
+FROM (SELECT DISTINCT hash_key, brewery_hash_key, beer_hash_key FROM link_brewery_beer) l
+WHERE EXISTS (SELECT 1 FROM satl_brewery_beer e WHERE e.hash_key = l.hash_key AND e.valid_to IS NULL)
+""",
+    "beers_per_brewery_current": """
+SELECT b.id AS brewery_id,
+       (SELECT count(DISTINCT l.beer_hash_key) FROM link_brewery_beer l
+         WHERE l.brewery_hash_key IN (SELECT hash_key FROM hub_brewery h2 WHERE h2.id = b.id
+                                      AND EXISTS (SELECT 1 FROM sat_brewery s WHERE s.hash_key = h2.hash_key
+                                                  AND s.valid_to IS NULL))
+           AND EXISTS (SELECT 1 FROM satl_brewery_beer e WHERE e.hash_key = l.hash_key AND e.valid_to IS NULL)
+           AND EXISTS (SELECT 1 FROM sat_beer s WHERE s.hash_key = l.beer_hash_key AND s.valid_to IS NULL)
+       ) AS beers
+FROM (SELECT DISTINCT id FROM hub_brewery h
+      WHERE EXISTS (SELECT 1 FROM sat_brewery s WHERE s.hash_key = h.hash_key AND s.valid_to IS NULL)) b
+""",
+    "dim_beer_scd2": """
+SELECT (SELECT min(id) FROM hub_beer h WHERE h.hash_key = s.hash_key) AS beer_id, s.hash_key,
+       dense_rank() OVER (PARTITION BY s.hash_key ORDER BY s.valid_from) AS version_no,
+       s.valid_from, s.valid_to, s.valid_to IS NULL AS is_current, s.name, s.alcohol_by_volume,
+       s.international_bitterness_units, s.style, s.category
+FROM sat_beer s
+""",
+    "deleted_beers": """
+SELECT s.hash_key, (SELECT min(id) FROM hub_beer h WHERE h.hash_key = s.hash_key) AS beer_id,
+       max(valid_to) AS deleted_at, count(*) AS versions
+FROM sat_beer s GROUP BY s.hash_key HAVING count(*) FILTER (WHERE valid_to IS NULL) = 0
+""",
+    "sat_beer_changed_columns": """
+SELECT r.hash_key, p.valid_from AS previous_from, r.valid_from,
+       list_filter([
+         CASE WHEN p.name IS DISTINCT FROM r.name THEN 'name' END,
+         CASE WHEN p.alcohol_by_volume IS DISTINCT FROM r.alcohol_by_volume THEN 'alcohol_by_volume' END,
+         CASE WHEN p.international_bitterness_units IS DISTINCT FROM r.international_bitterness_units
+              THEN 'international_bitterness_units' END,
+         CASE WHEN p.description IS DISTINCT FROM r.description THEN 'description' END,
+         CASE WHEN p.style IS DISTINCT FROM r.style THEN 'style' END,
+         CASE WHEN p.category IS DISTINCT FROM r.category THEN 'category' END], lambda x: x IS NOT NULL)
+         AS changed_columns,
+       CAST(len(changed_columns) AS INTEGER) AS changes
+FROM sat_beer p JOIN sat_beer r ON p.hash_key = r.hash_key AND p.valid_to = r.valid_from
+""",
+    "style_mix_over_loads": """
+SELECT t.as_of, s.style, count(DISTINCT s.hash_key) AS beers
+FROM (SELECT DISTINCT valid_from AS as_of FROM sat_beer) t
+JOIN sat_beer s ON s.valid_from <= t.as_of AND (s.valid_to IS NULL OR t.as_of < s.valid_to)
+GROUP BY ALL
+""",
+    "as_of_counts": """
+WITH t AS (SELECT DISTINCT valid_from AS as_of FROM (
+    SELECT valid_from FROM sat_beer UNION ALL SELECT valid_from FROM sat_brewery
+    UNION ALL SELECT valid_from FROM satl_brewery_beer))
+SELECT as_of,
+  (SELECT count(DISTINCT hash_key) FROM sat_beer s
+    WHERE s.valid_from <= as_of AND (s.valid_to IS NULL OR as_of < s.valid_to)) AS beers,
+  (SELECT count(DISTINCT hash_key) FROM sat_brewery s
+    WHERE s.valid_from <= as_of AND (s.valid_to IS NULL OR as_of < s.valid_to)) AS breweries,
+  (SELECT count(DISTINCT hash_key) FROM satl_brewery_beer s
+    WHERE s.valid_from <= as_of AND (s.valid_to IS NULL OR as_of < s.valid_to)) AS pairs
+FROM t
+""",
+    "point_in_time_beer": """
+WITH t AS (SELECT DISTINCT valid_from AS as_of FROM sat_beer),
+     k AS (SELECT hash_key, min(valid_from) AS first_seen, min(id) AS beer_id FROM hub_beer GROUP BY hash_key)
+SELECT k.hash_key, k.beer_id, t.as_of,
+       (SELECT max(s.valid_from) FROM sat_beer s WHERE s.hash_key = k.hash_key AND s.valid_from <= t.as_of
+          AND (s.valid_to IS NULL OR t.as_of < s.valid_to)) AS sat_valid_from
+FROM k JOIN t ON t.as_of >= k.first_seen
+""",
+    "brewery_moves": """
+WITH p AS (
+  SELECT l.beer_hash_key, l.brewery_hash_key, e.valid_from,
+         lag(l.brewery_hash_key) OVER (PARTITION BY l.beer_hash_key
+                                       ORDER BY e.valid_from, l.brewery_hash_key) AS prev
+  FROM satl_brewery_beer e
+  JOIN (SELECT DISTINCT hash_key, brewery_hash_key, beer_hash_key FROM link_brewery_beer) l
+    ON l.hash_key = e.hash_key)
+SELECT (SELECT min(id) FROM hub_beer h WHERE h.hash_key = p.beer_hash_key) AS beer_id,
+       (SELECT min(id) FROM hub_brewery h WHERE h.hash_key = p.prev) AS from_brewery_id,
+       (SELECT min(id) FROM hub_brewery h WHERE h.hash_key = p.brewery_hash_key) AS to_brewery_id,
+       p.valid_from AS moved_at
+FROM p WHERE p.prev IS NOT NULL AND p.prev <> p.brewery_hash_key
+""",
+    "returning_keys": """
+WITH iv AS (SELECT DISTINCT hash_key, valid_from, valid_to FROM sat_beer)
+SELECT DISTINCT a.hash_key, (SELECT min(id) FROM hub_beer h WHERE h.hash_key = a.hash_key) AS beer_id,
+       a.valid_to AS gap_from,
+       (SELECT min(c.valid_from) FROM iv c WHERE c.hash_key = a.hash_key AND c.valid_from > a.valid_to) AS gap_to
+FROM iv a
+WHERE a.valid_to IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM iv b WHERE b.hash_key = a.hash_key AND b.valid_from <= a.valid_to
+                  AND (b.valid_to IS NULL OR b.valid_to > a.valid_to))
+  AND EXISTS (SELECT 1 FROM iv c WHERE c.hash_key = a.hash_key AND c.valid_from > a.valid_to)
+""",
+    "load_statistics": """
+WITH t AS (SELECT DISTINCT valid_from AS load_ts FROM (
+    SELECT valid_from FROM hub_beer UNION ALL SELECT valid_from FROM hub_brewery
+    UNION ALL SELECT valid_from FROM link_brewery_beer UNION ALL SELECT valid_from FROM sat_beer
+    UNION ALL SELECT valid_from FROM sat_brewery UNION ALL SELECT valid_from FROM satl_brewery_beer)),
+rows AS (
+    SELECT 'hub_beer' AS table_name, valid_from, CAST(NULL AS TIMESTAMP) AS valid_to FROM hub_beer
+    UNION ALL SELECT 'hub_brewery', valid_from, NULL FROM hub_brewery
+    UNION ALL SELECT 'link_brewery_beer', valid_from, NULL FROM link_brewery_beer
+    UNION ALL SELECT 'sat_beer', valid_from, valid_to FROM sat_beer
+    UNION ALL SELECT 'sat_brewery', valid_from, valid_to FROM sat_brewery
+    UNION ALL SELECT 'satl_brewery_beer', valid_from, valid_to FROM satl_brewery_beer),
+names AS (SELECT DISTINCT table_name FROM rows)
+SELECT t.load_ts, n.table_name,
+  (SELECT count(*) FROM rows r WHERE r.table_name = n.table_name AND r.valid_from = t.load_ts) AS added,
+  CASE WHEN n.table_name LIKE 'sat%' THEN
+    (SELECT count(*) FROM rows r WHERE r.table_name = n.table_name AND r.valid_to = t.load_ts) END AS closed,
+  CASE WHEN n.table_name LIKE 'sat%' THEN
+    (SELECT count(*) FROM rows r WHERE r.table_name = n.table_name AND r.valid_from <= t.load_ts
+       AND (r.valid_to IS NULL OR r.valid_to > t.load_ts)) END AS open_after
+FROM t CROSS JOIN names n
+""",
+    "feed_snapshot_diff": f"""
+WITH c AS ({CLEANSED_SQL}),
+sets AS (SELECT batch_id, id, list_sort(list(DISTINCT {{'b': brewery_id, 'n': name, 'a': alcohol_by_volume,
+           'i': international_bitterness_units, 'd': description, 's': style, 'c': category}})) AS s
+         FROM c GROUP BY batch_id, id),
+ord AS (SELECT batch_id, lead(batch_id) OVER (ORDER BY snapshot_at, batch_id) AS nxt FROM load_batches),
+cur AS (SELECT s.* FROM sets s WHERE s.batch_id IN (SELECT nxt FROM ord WHERE nxt IS NOT NULL)),
+prev AS (SELECT o.nxt AS batch_id, s.id, s.s FROM sets s JOIN ord o ON o.batch_id = s.batch_id
+         WHERE o.nxt IS NOT NULL)
+SELECT coalesce(cur.batch_id, prev.batch_id) AS batch_id, coalesce(cur.id, prev.id) AS id,
+       CASE WHEN prev.id IS NULL THEN 'inserted' WHEN cur.id IS NULL THEN 'deleted' ELSE 'changed' END AS change
+FROM cur FULL JOIN prev ON cur.batch_id = prev.batch_id AND cur.id = prev.id
+WHERE prev.id IS NULL OR cur.id IS NULL OR cur.s IS DISTINCT FROM prev.s
+""",
+}

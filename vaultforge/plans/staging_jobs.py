@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.functions import load_date_text, load_ts_from_text, register_sql_hash
+from vaultforge.functions import load_date_text as load_date_column
+from vaultforge.functions import load_ts_from_text, register_sql_hash
 from vaultforge.operators import rows as row_ops
 from vaultforge.operators.ordering import ordered_positions
 from vaultforge.operators.staging import (
@@ -135,10 +136,10 @@ def assign_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_ops.assign_row_ids(feed).select("row_id", "batch_id", "id", "brewery_id")
 
 
-def load_date_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each batch's load time as UTC text to the second and as a timestamp."""
     batches = read_table(spark, tables_dir, "load_batches")
-    text = load_date_text("snapshot_at")
+    text = load_date_column("snapshot_at")
     return batches.select(
         "batch_id",
         text.alias("load_date"),
