@@ -2,8 +2,8 @@
 
 A load compares the batch's distinct (key, payload) rows with the satellite's
 open rows. Per key it needs only a summary of the open rows (how many, latest
-valid_from, smallest and largest payload), so the open rows are aggregated
-before they are joined: a key with many open rows never fans out the join.
+valid_from, smallest and largest payload), never pairs of rows, so a key with
+several open rows never fans out.
 
 For one key, with ``ts`` later than anything stored:
 
@@ -21,7 +21,7 @@ change from NULL to '' is a change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultforge.functions import hash_key
@@ -149,32 +149,58 @@ def load_changes(
     open) plus the new versions. Rows closed before the load are not included.
 
     Equals inserting the new versions, then closing superseded rows, then closing
-    rows of missing keys, with one aggregate of the open rows and one join. An
+    rows of missing keys. The open rows and the batch's distinct payloads are
+    brought together by one shuffle on the hash key; every per-key decision is a
+    window over that key's few rows (its open versions and its distinct staged
+    payloads, both bounded by the number of loads, however hot the key is in the
+    raw feed, because the payloads are made distinct map-side first). An
     effectivity satellite (empty payload) has no supersede step.
     """
     cols = spec.payload_columns
-    summary = _open_summary(open_rows, cols)
-    cand = _candidates(staged_payloads(staged, spec), summary, cols, keep_empty or spec.effectivity)
-    new_rows = cand.where("_emit").select(
+    old = open_rows.select(HASH_KEY, VALID_FROM, VALID_TO, SOURCE, *cols).withColumn("_old", F.lit(True))
+    new = staged_payloads(staged, spec).select(
         HASH_KEY,
-        ts.alias(VALID_FROM),
+        F.lit(None).cast("timestamp_ntz").alias(VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-        F.lit(source).alias(SOURCE),
+        F.lit(None).cast("string").alias(SOURCE),
         *cols,
+        F.lit(False).alias("_old"),
     )
-    per_key = cand.groupBy(HASH_KEY).agg(F.max(F.col("_emit").cast("int")).alias("_emitted"))
-    old = open_rows.join(summary.select(HASH_KEY, "_max_from"), HASH_KEY, "left").join(
-        per_key, HASH_KEY, "left"
+    key = Window.partitionBy(HASH_KEY)
+    is_old = F.col("_old")
+    summary = [
+        F.count(F.when(is_old, 1)).over(key).alias("_n_open"),
+        F.max(F.when(is_old, F.col(VALID_FROM))).over(key).alias("_max_from"),
+        F.max(F.when(~is_old, 1)).over(key).alias("_present"),
+    ]
+    if cols:
+        mine = _payload(cols)
+        summary += [
+            F.min(F.when(is_old, mine)).over(key).alias("_pmin"),
+            F.max(F.when(is_old, mine)).over(key).alias("_pmax"),
+        ]
+        differs = ~F.col("_pmin").eqNullSafe(mine) | ~F.col("_pmax").eqNullSafe(mine)
+    else:
+        differs = F.lit(False)
+    u = old.unionByName(new).select("*", *summary)
+    no_open = F.col("_n_open") == 0
+    new_key = no_open if (keep_empty or spec.effectivity) else no_open & ~_all_null(cols)
+    emit = ~is_old & F.when(no_open, new_key).otherwise(differs)
+    u = u.withColumn("_emit", emit).withColumn(
+        "_emitted", F.max(F.when(F.col("_emit"), 1)).over(key)
     )
     closes = F.lit(False)
     if close_missing:
-        closes = closes | F.col("_emitted").isNull()
+        closes = closes | F.col("_present").isNull()
     if not spec.effectivity:
         closes = closes | (F.col("_emitted") == 1) | (F.col(VALID_FROM) < F.col("_max_from"))
-    kept = old.withColumn(VALID_TO, F.when(closes, ts).otherwise(F.col(VALID_TO))).select(
-        *open_rows.columns
+    return u.where(is_old | F.col("_emit")).select(
+        HASH_KEY,
+        F.when(is_old, F.col(VALID_FROM)).otherwise(ts).alias(VALID_FROM),
+        F.when(is_old & closes, ts).when(is_old, F.col(VALID_TO)).alias(VALID_TO),
+        F.when(is_old, F.col(SOURCE)).otherwise(F.lit(source)).alias(SOURCE),
+        *cols,
     )
-    return kept.unionByName(new_rows)
 
 
 def load(

@@ -7,6 +7,7 @@ of it on the stored tables, returning what that step appends or rewrites.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +55,23 @@ def load_batch(
     if latest is not None and ts <= latest:
         raise LoadRefused(f"load time {ts} is not later than stored time {latest}")
     model, t, source = store.model, ts_literal(ts), store.model.source
+    steps = []
     for hub in model.hubs:
-        store.write_new_rows(hub.name, load_id, hub_new_rows(store.table(hub.name), staged, hub, t, source))
+        steps.append(lambda hub=hub: store.write_new_rows(
+            hub.name, load_id, hub_new_rows(store.table(hub.name), staged, hub, t, source)))
     for link in model.links:
-        new = link_new_rows(store.table(link.name), staged, link, t, source)
-        store.write_new_rows(link.name, load_id, new)
+        steps.append(lambda link=link: store.write_new_rows(
+            link.name, load_id, link_new_rows(store.table(link.name), staged, link, t, source)))
     for sat in model.satellites:
-        changes = sat_ops.load_changes(
-            store.open_rows(sat.name), staged, sat, t, source, keep_empty, close_missing
-        )
-        store.write_satellite(sat.name, load_id, changes)
-    pending = VaultStore(store.spark, store.root, model, store.base_dir)
-    pending._commits = store.committed() + [(load_id, ts)]
-    counts = pending.counts()
+        steps.append(lambda sat=sat: store.write_satellite(
+            sat.name, load_id,
+            sat_ops.load_changes(store.open_rows(sat.name), staged, sat, t, source, keep_empty, close_missing)))
+    # Each table's load reads only the snapshot and that table, so the six
+    # Spark jobs run concurrently; the commit waits for all of them.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for f in [pool.submit(step) for step in steps]:
+            f.result()
+    counts = store.counts_after(load_id)
     store.commit(load_id, ts, batch_id if batch_id is not None else load_id, counts)
     return counts
 

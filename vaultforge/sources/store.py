@@ -143,7 +143,11 @@ class VaultStore:
         return base_closed.unionByName(closed)
 
     def latest_timestamp(self) -> dt.datetime | None:
-        """Latest timestamp stored anywhere in the vault."""
+        """Latest timestamp stored anywhere in the vault.
+
+        After the first load this is the last commit's time; before it, one
+        aggregate over the base tables' timestamp columns.
+        """
         done = self.committed()
         if done:
             return done[-1][1]
@@ -152,9 +156,10 @@ class VaultStore:
         parts = []
         for t in self.model.tables:
             df = self._base(t)
-            parts.append(df.select(F.max(VALID_FROM).alias("t")))
             if self.model.is_satellite(t):
-                parts.append(df.select(F.max(VALID_TO).alias("t")))
+                parts.append(df.select(F.greatest(VALID_FROM, VALID_TO).alias("t")))
+            else:
+                parts.append(df.select(F.col(VALID_FROM).alias("t")))
         return reduce(DataFrame.unionByName, parts).agg(F.max("t")).first()[0]
 
     # ---- writing one load -------------------------------------------------
@@ -176,32 +181,77 @@ class VaultStore:
 
     def counts(self) -> dict:
         """Row counts of the six tables, and open rows of the satellites, in one job."""
-        names = {
-            "hub_beer": "hub_beer_rows",
-            "hub_brewery": "hub_brewery_rows",
-            "link_brewery_beer": "link_rows",
-            "satl_brewery_beer": "satl_rows",
-            "sat_beer": "sat_beer_rows",
-            "sat_brewery": "sat_brewery_rows",
-        }
         parts = []
-        for t, label in names.items():
+        for t, label in TABLE_LABELS.items():
             df = self.table(t)
             is_open = F.col(VALID_TO).isNull() if self.model.is_satellite(t) else F.lit(False)
             parts.append(df.select(F.lit(label).alias("label"), is_open.alias("is_open")))
-        rows = (
-            reduce(DataFrame.unionByName, parts)
-            .groupBy("label")
-            .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_open"), 1)).alias("o"))
-            .collect()
-        )
-        got = {r.label: (r.n, r.o) for r in rows}
+        return _tally(reduce(DataFrame.unionByName, parts))
+
+    def counts_after(self, load_id: int) -> dict:
+        """Counts after an uncommitted load, from the last counts and what it wrote.
+
+        Hubs and links grow by the rows the load wrote. A satellite load wrote all
+        previously open rows plus its new versions, so its total grows by the
+        rows written minus the open rows before it, and its open rows are those
+        written open. Only this load's output is read, not the vault.
+        """
+        done = self.committed()
+        if done:
+            last = self.commit_log().where(F.col("load_id") == done[-1][0]).first().asDict()
+            before = {c: last[c] for c in COUNT_COLUMNS}
+        else:
+            before = self.counts()
+        parts = []
+        for t, label in TABLE_LABELS.items():
+            path = f"{self.root}/{t}/load={load_id}"
+            if self.model.is_satellite(t):
+                schema = T.StructType(self.model.schema(t).fields + [T.StructField("is_open", T.BooleanType())])
+                df = self.spark.read.schema(schema).parquet(path).select("is_open")
+            else:
+                df = self.spark.read.schema(self.model.schema(t)).parquet(path).select(
+                    F.lit(False).alias("is_open")
+                )
+            parts.append(df.select(F.lit(label).alias("label"), "is_open"))
+        written = _tally(reduce(DataFrame.unionByName, parts))
         out = {}
-        for label in names.values():
-            n, o = got.get(label, (0, 0))
-            out[label] = n
-            if label in ("satl_rows",):
-                out["satl_open_rows"] = o
-            elif label.startswith("sat_"):
-                out[label.replace("_rows", "_open_rows")] = o
+        for t, label in TABLE_LABELS.items():
+            if self.model.is_satellite(t):
+                open_label = OPEN_LABELS[label]
+                out[label] = before[label] + written[label] - before[open_label]
+                out[open_label] = written[open_label]
+            else:
+                out[label] = before[label] + written[label]
         return out
+
+
+TABLE_LABELS = {
+    "hub_beer": "hub_beer_rows",
+    "hub_brewery": "hub_brewery_rows",
+    "link_brewery_beer": "link_rows",
+    "satl_brewery_beer": "satl_rows",
+    "sat_beer": "sat_beer_rows",
+    "sat_brewery": "sat_brewery_rows",
+}
+OPEN_LABELS = {
+    "satl_rows": "satl_open_rows",
+    "sat_beer_rows": "sat_beer_open_rows",
+    "sat_brewery_rows": "sat_brewery_open_rows",
+}
+
+
+def _tally(labelled: DataFrame) -> dict:
+    """Rows and open rows per label, as the commit record's count columns."""
+    rows = (
+        labelled.groupBy("label")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_open"), 1)).alias("o"))
+        .collect()
+    )
+    got = {r.label: (r.n, r.o) for r in rows}
+    out = {}
+    for label in TABLE_LABELS.values():
+        n, o = got.get(label, (0, 0))
+        out[label] = n
+        if label in OPEN_LABELS:
+            out[OPEN_LABELS[label]] = o
+    return out
