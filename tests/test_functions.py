@@ -10,6 +10,7 @@ from vaultforge.functions import (
     hash_key,
     is_number,
     load_date_text,
+    load_time_now,
     load_ts_from_text,
     parse_decimal,
     parse_whole,
@@ -88,3 +89,9 @@ def test_load_date_text_round_trip(spark):
     assert row.s == "2024-04-01 01:30:00"
     assert row.t == dt.datetime(2024, 4, 1, 1, 30)
 
+
+
+def test_load_time_now_is_whole_seconds_utc():
+    t = load_time_now()
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert t.microsecond == 0 and abs((now - t).total_seconds()) < 5

@@ -10,6 +10,7 @@ from vaultforge.functions.parsing import (
 from vaultforge.functions.timestamps import (
     LOAD_DATE_FORMAT,
     load_date_text,
+    load_time_now,
     load_ts_from_text,
     ts_literal,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "parse_decimal",
     "parse_whole",
     "load_date_text",
+    "load_time_now",
     "load_ts_from_text",
     "ts_literal",
 ]

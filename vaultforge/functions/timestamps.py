@@ -32,3 +32,12 @@ def ts_literal(value: dt.datetime | str) -> Column:
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(value).cast("timestamp_ntz")
+
+
+def load_time_now() -> dt.datetime:
+    """The current UTC wall-clock time to the second, read once for a whole load.
+
+    ``current_timestamp()`` inside a plan would be read again by every action, so
+    a load takes its time from here and passes it on as a literal.
+    """
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
