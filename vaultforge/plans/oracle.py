@@ -280,3 +280,45 @@ FROM cur FULL JOIN prev ON cur.batch_id = prev.batch_id AND cur.id = prev.id
 WHERE prev.id IS NULL OR cur.id IS NULL OR cur.s IS DISTINCT FROM prev.s
 """,
 }
+
+_SATS = """
+    SELECT 'sat_beer' AS t, hash_key, valid_from, valid_to FROM sat_beer
+    UNION ALL SELECT 'sat_brewery', hash_key, valid_from, valid_to FROM sat_brewery
+    UNION ALL SELECT 'satl_brewery_beer', hash_key, valid_from, valid_to FROM satl_brewery_beer"""
+
+ORACLE_SQL["vault_audit"] = f"""
+WITH hubs AS (SELECT 'hub_beer' AS t, hash_key, id FROM hub_beer
+              UNION ALL SELECT 'hub_brewery', hash_key, id FROM hub_brewery),
+sats AS ({_SATS}),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM sats)
+SELECT 'duplicate_key' AS "check", t AS table_name, hash_key, count(*) AS rows
+FROM (SELECT t, hash_key FROM hubs UNION ALL SELECT 'link_brewery_beer', hash_key FROM link_brewery_beer)
+GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'multiple_open', t, hash_key, count(*) FROM sats WHERE valid_to IS NULL GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'overlap', a.t, a.hash_key, count(*) FROM numbered a JOIN numbered b
+  ON a.t = b.t AND a.hash_key = b.hash_key AND a.rid < b.rid
+ AND greatest(a.valid_from, b.valid_from)
+     < least(coalesce(a.valid_to, TIMESTAMP '9999-12-31'), coalesce(b.valid_to, TIMESTAMP '9999-12-31'))
+GROUP BY ALL
+UNION ALL
+SELECT 'inverted', t, hash_key, count(*) FROM sats WHERE valid_to <= valid_from GROUP BY ALL
+UNION ALL
+SELECT 'orphan', 'sat_beer', hash_key, count(*) FROM sat_beer s
+WHERE NOT EXISTS (SELECT 1 FROM hub_beer h WHERE h.hash_key = s.hash_key) GROUP BY ALL
+UNION ALL
+SELECT 'orphan', 'sat_brewery', hash_key, count(*) FROM sat_brewery s
+WHERE NOT EXISTS (SELECT 1 FROM hub_brewery h WHERE h.hash_key = s.hash_key) GROUP BY ALL
+UNION ALL
+SELECT 'orphan', 'satl_brewery_beer', hash_key, count(*) FROM satl_brewery_beer s
+WHERE NOT EXISTS (SELECT 1 FROM link_brewery_beer l WHERE l.hash_key = s.hash_key) GROUP BY ALL
+UNION ALL
+SELECT 'orphan', 'link_brewery_beer', hash_key, count(*) FROM link_brewery_beer l
+WHERE NOT EXISTS (SELECT 1 FROM hub_brewery h WHERE h.hash_key = l.brewery_hash_key)
+   OR NOT EXISTS (SELECT 1 FROM hub_beer h WHERE h.hash_key = l.beer_hash_key)
+GROUP BY ALL
+UNION ALL
+SELECT 'bad_hash', t, hash_key, count(*) FROM hubs
+WHERE hash_key IS DISTINCT FROM md5(CAST(id AS VARCHAR)) GROUP BY ALL
+"""
