@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vaultforge.functions import load_date_text as load_date_column
 from vaultforge.functions import load_ts_from_text, register_sql_hash
@@ -155,10 +156,8 @@ def read_staged(spark: SparkSession, staging_root: str, batch_id: int | None = N
     base = f"{staging_root}/staged"
     if batch_id is None:
         return spark.read.schema(STAGED_SCHEMA).parquet(base).select(*STAGED_COLUMNS)
-    schema_wo = STAGED_SCHEMA.fields[1:]
-    from pyspark.sql import types as T
-
-    df = spark.read.schema(T.StructType(schema_wo)).parquet(f"{base}/batch_id={batch_id}")
+    without_batch = T.StructType(STAGED_SCHEMA.fields[1:])
+    df = spark.read.schema(without_batch).parquet(f"{base}/batch_id={batch_id}")
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*STAGED_COLUMNS)
 
 

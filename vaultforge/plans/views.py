@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultforge.functions import hash_key, ts_literal
 from vaultforge.model import HASH_KEY, VALID_FROM, VALID_TO
-from vaultforge.plans.inputs import vault_tables
+from vaultforge.plans.inputs import load_times, vault_tables
 
 VIEW_COLUMNS = ("brewery_id", "brewer", "city", "beer_id", "name", "style")
 
@@ -237,8 +237,6 @@ def point_in_time_beer(spark: SparkSession, tables_dir: str) -> DataFrame:
     only over the load times inside its own interval, so the work stays
     proportional to the output rather than to keys times versions.
     """
-    from vaultforge.plans.inputs import load_times
-
     v = vault_tables(spark, tables_dir)
     sat = v["sat_beer"]
     times = F.array(*[ts_literal(t) for t in load_times(sat)])
@@ -268,8 +266,6 @@ def dim_beer_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     version_no is a dense rank of valid_from within the key; the window holds one
     key's versions, which grow by at most a few rows per load.
     """
-    from pyspark.sql import Window
-
     v = vault_tables(spark, tables_dir)
     beers = smallest_ids(v["hub_beer"], "beer_id")
     rank = F.dense_rank().over(Window.partitionBy(HASH_KEY).orderBy(VALID_FROM))
