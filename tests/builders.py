@@ -1,4 +1,4 @@
-"""Small staged snapshots built in tests."""
+"""Small staged snapshots made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal

@@ -51,6 +51,7 @@ def test_integer_key_hashes_like_its_text(spark):
     assert row[0] == row[1]
 
 
+# Number texts made up for this test, deliberately malformed ones included.
 @pytest.mark.parametrize(
     "text,whole,dec",
     [

@@ -13,6 +13,7 @@ AT = dt.datetime(2024, 1, 1)
 
 
 def feed(spark, rows):
+    """Feed rows made up for these tests, junk keys and odd text included."""
     cols = FEED_SCHEMA.fieldNames()
     data = []
     for r in rows:
