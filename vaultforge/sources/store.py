@@ -145,22 +145,40 @@ class VaultStore:
     def latest_timestamp(self) -> dt.datetime | None:
         """Latest timestamp stored anywhere in the vault.
 
-        After the first load this is the last commit's time; before it, one
-        aggregate over the base tables' timestamp columns.
+        After the first load this is the last commit's time; before it, it
+        comes from the one scan of the base tables that also counts them.
         """
         done = self.committed()
         if done:
             return done[-1][1]
         if self.base_dir is None:
             return None
-        parts = []
-        for t in self.model.tables:
-            df = self._base(t)
-            if self.model.is_satellite(t):
-                parts.append(df.select(F.greatest(VALID_FROM, VALID_TO).alias("t")))
-            else:
-                parts.append(df.select(F.col(VALID_FROM).alias("t")))
-        return reduce(DataFrame.unionByName, parts).agg(F.max("t")).first()[0]
+        return self._base_stats()[1]
+
+    def _base_stats(self) -> tuple[dict, dt.datetime | None]:
+        """Sizes and latest timestamp of the base tables, from one aggregate."""
+        if getattr(self, "_base_cache", None) is None:
+            parts = []
+            for t, label in TABLE_LABELS.items():
+                df = self._base(t)
+                if self.model.is_satellite(t):
+                    stamp, is_open = F.greatest(VALID_FROM, VALID_TO), F.col(VALID_TO).isNull()
+                else:
+                    stamp, is_open = F.col(VALID_FROM), F.lit(False)
+                parts.append(df.select(F.lit(label).alias("label"), is_open.alias("is_open"), stamp.alias("t")))
+            rows = (
+                reduce(DataFrame.unionByName, parts)
+                .groupBy("label")
+                .agg(
+                    F.count(F.lit(1)).alias("n"),
+                    F.count(F.when(F.col("is_open"), 1)).alias("o"),
+                    F.max("t").alias("t"),
+                )
+                .collect()
+            )
+            latest = max((r.t for r in rows if r.t is not None), default=None)
+            self._base_cache = (_as_counts({r.label: (r.n, r.o) for r in rows}), latest)
+        return self._base_cache
 
     # ---- writing one load -------------------------------------------------
     def write_new_rows(self, table: str, load_id: int, df: DataFrame) -> None:
@@ -200,8 +218,10 @@ class VaultStore:
         if done:
             last = self.commit_log().where(F.col("load_id") == done[-1][0]).first().asDict()
             before = {c: last[c] for c in COUNT_COLUMNS}
+        elif self.base_dir is None:
+            before = _as_counts({})
         else:
-            before = self.counts()
+            before = self._base_stats()[0]
         parts = []
         for t, label in TABLE_LABELS.items():
             path = f"{self.root}/{t}/load={load_id}"
@@ -247,7 +267,11 @@ def _tally(labelled: DataFrame) -> dict:
         .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_open"), 1)).alias("o"))
         .collect()
     )
-    got = {r.label: (r.n, r.o) for r in rows}
+    return _as_counts({r.label: (r.n, r.o) for r in rows})
+
+
+def _as_counts(got: dict) -> dict:
+    """Commit-record count columns from (rows, open rows) per label; missing is 0."""
     out = {}
     for label in TABLE_LABELS.values():
         n, o = got.get(label, (0, 0))

@@ -9,6 +9,8 @@ exactly-once results across restarts: nothing is lost and nothing repeated.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +130,11 @@ def appended_hub_rows(spark: SparkSession, path: str) -> DataFrame:
     return first.select(HASH_KEY, "_r.*").select(*HUB_SCHEMA.fieldNames())
 
 
+def stream_load_id(checkpoint: str, epoch: int) -> int:
+    """A positive 60-bit load id, the same for every replay of one stream's epoch."""
+    return int(hashlib.md5(f"{checkpoint}#{epoch}".encode()).hexdigest()[:15], 16)
+
+
 def vault_stream_load(
     spark: SparkSession,
     landing: str,
@@ -142,17 +149,19 @@ def vault_stream_load(
     (``close_missing=False``); changed keys still get new versions and their
     old versions close. The load time is the landing time of the newest batch
     in the micro-batch, which grows in landing order even when an older
-    snapshot lands late. The load id is the epoch, so a replayed epoch that
-    already committed is skipped.
+    snapshot lands late. The load id is derived from the stream's checkpoint
+    and the epoch: a replayed epoch that already committed is skipped, and a
+    second stream into the same vault never reuses an id.
     """
     from vaultforge.plans.loading import load_batch
 
     landed = batches.select("batch_id", "landed_at")
 
     def each(batch: DataFrame, epoch: int) -> None:
-        if store.is_committed(epoch):
+        load_id = stream_load_id(checkpoint, epoch)
+        if store.is_committed(load_id):
             return
-        staged_path = f"{staging_root}/epoch={epoch}"
+        staged_path = f"{staging_root}/load={load_id}"
         write_parquet(dedupe(cleanse(batch)), staged_path)
         staged = spark.read.parquet(staged_path)
         row = staged.select("batch_id").distinct().join(landed, "batch_id").agg(
@@ -160,7 +169,7 @@ def vault_stream_load(
         ).first()
         if row is None or row[0] is None:
             return
-        load_batch(store, staged, epoch, row[0], row[1], close_missing=False)
+        load_batch(store, staged, load_id, row[0], row[1], close_missing=False)
 
     _run(read_landing(spark, landing), each, checkpoint)
     return store.commit_log().select("load_id", "load_ts", "batch_id", *COUNT_COLUMNS)
