@@ -189,3 +189,24 @@ def test_backfill_resumes_after_stop(spark, sf0001):
                             f"{root}/staging")
     assert rows_of(resumed) == rows_of(full)
     assert resumed.count() == len(schedule)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_load_sizes_agree_with_the_single_steps(spark, data_root, folder_name):
+    import os
+
+    from vaultforge.plans import loading
+
+    folder = os.path.join(data_root, folder_name)
+    got = loading.vault_load_batch(spark, folder).first().asDict()
+    base = vault_tables(spark, folder)
+
+    def sizes(df):
+        return df.count(), df.where(F.col("valid_to").isNull()).count()
+
+    assert got["hub_beer_rows"] == base["hub_beer"].count() + loading.hub_beer_load(spark, folder).count()
+    assert got["hub_brewery_rows"] == base["hub_brewery"].count() + loading.hub_brewery_load(spark, folder).count()
+    assert got["link_rows"] == base["link_brewery_beer"].count() + loading.link_brewery_beer_load(spark, folder).count()
+    assert (got["satl_rows"], got["satl_open_rows"]) == sizes(loading.effectivity_load(spark, folder))
+    assert (got["sat_beer_rows"], got["sat_beer_open_rows"]) == sizes(loading.sat_beer_load(spark, folder))
+    assert (got["sat_brewery_rows"], got["sat_brewery_open_rows"]) == sizes(loading.sat_brewery_load(spark, folder))
