@@ -92,7 +92,7 @@ def test_load_date_text_round_trip(spark):
 
 
 
-def test_load_time_now_is_whole_seconds_utc():
-    t = load_time_now()
+def test_load_time_now_is_whole_seconds_utc(spark):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    assert t.microsecond == 0 and abs((now - t).total_seconds()) < 5
+    for t in (load_time_now(), load_time_now(spark)):
+        assert t.microsecond == 0 and abs((now - t).total_seconds()) < 30

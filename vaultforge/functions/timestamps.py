@@ -34,10 +34,16 @@ def ts_literal(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def load_time_now() -> dt.datetime:
+def load_time_now(spark=None) -> dt.datetime:
     """The current UTC wall-clock time to the second, read once for a whole load.
 
     ``current_timestamp()`` inside a plan would be read again by every action, so
-    a load takes its time from here and passes it on as a literal.
+    a load takes its time from here and passes it on as a literal. With a
+    session, the clock is read by Spark: the session-local time converted to
+    UTC and formatted as load-date text.
     """
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    if spark is None:
+        return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    text = spark.range(1).select(load_date_text(utc)).first()[0]
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
