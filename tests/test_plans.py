@@ -63,3 +63,46 @@ def test_staging_shuffles_once_for_cleanse_and_dedupe(spark, sf0001):
     p = plan(staging_jobs.stage_dedupe(spark, sf0001))
     exchanges = re.findall(r"^\(\d+\) Exchange$", p, flags=re.M)
     assert len(exchanges) == 1
+
+
+def test_loaders_never_gather_into_one_partition(spark, sf0001):
+    from vaultforge.functions import ts_literal
+    from vaultforge.model import BEER_VAULT
+    from vaultforge.operators import satellites as sat_ops
+    from vaultforge.operators.hubs import hub_new_rows, link_new_rows
+    from vaultforge.plans.inputs import load_time, staged_batch, vault_tables
+
+    v = vault_tables(spark, sf0001)
+    st = staged_batch(spark, sf0001, 1)
+    ts = ts_literal(load_time(spark, sf0001, 1))
+    plans = [
+        hub_new_rows(v["hub_beer"], st, BEER_VAULT.hub("hub_beer"), ts, "s"),
+        link_new_rows(v["link_brewery_beer"], st, BEER_VAULT.link("link_brewery_beer"), ts, "s"),
+    ]
+    for sat in BEER_VAULT.satellites:
+        plans.append(sat_ops.load_changes(v[sat.name].where("valid_to IS NULL"), st, sat, ts, "s"))
+    for df in plans:
+        p = plan(df)
+        assert "SinglePartition" not in p
+        assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_satellite_load_shuffles_open_rows_once(spark, sf0001):
+    from vaultforge.functions import ts_literal
+    from vaultforge.model import BEER_VAULT
+    from vaultforge.operators import satellites as sat_ops
+    from vaultforge.plans.inputs import load_time, staged_batch, vault_tables
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        v = vault_tables(spark, sf0001)
+        st = staged_batch(spark, sf0001, 1)
+        ts = ts_literal(load_time(spark, sf0001, 1))
+        p = plan(sat_ops.load_changes(v["sat_beer"].where("valid_to IS NULL"), st,
+                                      BEER_VAULT.satellite("sat_beer"), ts, "s"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange for the staging triple, one for distinct payloads, one for the
+    # union of open rows and payloads on the hash key; none joins the open rows.
+    assert len(re.findall(r"^\(\d+\) Exchange$", p, flags=re.M)) == 3
+    assert "Join" not in p
