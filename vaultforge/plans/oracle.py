@@ -322,3 +322,27 @@ UNION ALL
 SELECT 'bad_hash', t, hash_key, count(*) FROM hubs
 WHERE hash_key IS DISTINCT FROM md5(CAST(id AS VARCHAR)) GROUP BY ALL
 """
+
+# Raw feed columns and which of them must hold numbers, for the quality report.
+_RAW_COLUMNS = (
+    "name", "id", "brewery_id", "cat_id", "style_id", "alcohol_by_volume",
+    "international_bitterness_units", "standard_reference_method", "description", "style",
+    "category", "brewer", "address", "city", "state", "country", "coordinates", "website",
+)
+_NUMERIC_RAW = ("id", "brewery_id", "alcohol_by_volume", "international_bitterness_units",
+                "standard_reference_method")
+
+
+def _quality(c: str) -> str:
+    bad = (
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') <> '' AND NOT {_num(c)})"
+        if c in _NUMERIC_RAW else "CAST(NULL AS BIGINT)"
+    )
+    return f"""SELECT batch_id, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') = '') AS blanks,
+       {bad} AS bad_numbers, CAST(max(length({c})) AS BIGINT) AS max_length
+FROM beer_feed GROUP BY batch_id"""
+
+
+ORACLE_SQL["feed_quality_report"] = "\nUNION ALL\n".join(_quality(c) for c in _RAW_COLUMNS)
