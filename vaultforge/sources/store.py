@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultforge.model import BEER_VAULT, VALID_FROM, VALID_TO, VaultModel
+from vaultforge.model import BEER_VAULT, HASH_KEY, VALID_FROM, VALID_TO, VaultModel
 from vaultforge.sources.tables import read_table, write_parquet
 
 COMMIT_SCHEMA = T.StructType(
@@ -182,14 +182,27 @@ class VaultStore:
 
     # ---- writing one load -------------------------------------------------
     def write_new_rows(self, table: str, load_id: int, df: DataFrame) -> None:
-        """Write the rows a load appends to a hub or link."""
+        """Write the rows a load appends to a hub or link.
+
+        Rows are sorted by hash key within each file, so Parquet row-group
+        statistics let key lookups skip most of the table.
+        """
         cols = self.model.schema(table).fieldNames()
-        write_parquet(df.select(*cols), f"{self.root}/{table}/load={load_id}")
+        out = df.select(*cols).sortWithinPartitions(HASH_KEY)
+        write_parquet(out, f"{self.root}/{table}/load={load_id}")
 
     def write_satellite(self, table: str, load_id: int, rows: DataFrame) -> None:
-        """Write a satellite's changed rows: those closed now and all open ones."""
+        """Write a satellite's changed rows: those closed now and all open ones.
+
+        Within each file rows are ordered by hash key (they arrive in that order
+        from the load's per-key window), which keeps key lookups selective.
+        """
         cols = self.model.schema(table).fieldNames()
-        out = rows.select(*cols).withColumn("is_open", F.col(VALID_TO).isNull())
+        out = (
+            rows.select(*cols)
+            .withColumn("is_open", F.col(VALID_TO).isNull())
+            .sortWithinPartitions("is_open", HASH_KEY)
+        )
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
