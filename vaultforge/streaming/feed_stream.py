@@ -130,9 +130,9 @@ def appended_hub_rows(spark: SparkSession, path: str) -> DataFrame:
     return first.select(HASH_KEY, "_r.*").select(*HUB_SCHEMA.fieldNames())
 
 
-def stream_load_id(checkpoint: str, epoch: int) -> int:
+def stream_load_id(checkpoint: str, epoch: int, batch_id: int) -> int:
     """A positive 60-bit load id, the same for every replay of one stream's epoch."""
-    return int(hashlib.md5(f"{checkpoint}#{epoch}".encode()).hexdigest()[:15], 16)
+    return int(hashlib.md5(f"{checkpoint}#{epoch}#{batch_id}".encode()).hexdigest()[:15], 16)
 
 
 def vault_stream_load(
@@ -142,34 +142,37 @@ def vault_stream_load(
     store: VaultStore,
     checkpoint: str,
     staging_root: str,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Load landed feed files into the vault as they arrive.
 
     A micro-batch is only part of the source, so keys it lacks are not closed
     (``close_missing=False``); changed keys still get new versions and their
-    old versions close. The load time is the landing time of the newest batch
-    in the micro-batch, which grows in landing order even when an older
-    snapshot lands late. The load id is derived from the stream's checkpoint
-    and the epoch: a replayed epoch that already committed is skipped, and a
-    second stream into the same vault never reuses an id.
+    old versions close. The rows of each batch in a micro-batch are loaded on
+    their own, in landing order, stamped with that batch's landing time, which
+    grows in landing order even when an older snapshot lands late. Load ids
+    come from the stream's checkpoint, the epoch and the batch: a replayed
+    epoch skips what it already committed, and a second stream into the same
+    vault never reuses an id.
     """
     from vaultforge.plans.loading import load_batch
 
     landed = batches.select("batch_id", "landed_at")
 
     def each(batch: DataFrame, epoch: int) -> None:
-        load_id = stream_load_id(checkpoint, epoch)
-        if store.is_committed(load_id):
-            return
-        staged_path = f"{staging_root}/load={load_id}"
+        staged_path = f"{staging_root}/epoch={epoch}"
         write_parquet(dedupe(cleanse(batch)), staged_path)
         staged = spark.read.parquet(staged_path)
-        row = staged.select("batch_id").distinct().join(landed, "batch_id").agg(
-            F.max("landed_at"), F.min("batch_id")
-        ).first()
-        if row is None or row[0] is None:
-            return
-        load_batch(store, staged, load_id, row[0], row[1], close_missing=False)
-
-    _run(read_landing(spark, landing), each, checkpoint)
+        parts = (
+            staged.select("batch_id").distinct().join(landed, "batch_id")
+            .orderBy("landed_at", "batch_id").collect()
+        )
+        for part in parts:
+            load_id = stream_load_id(checkpoint, epoch, part.batch_id)
+            if store.is_committed(load_id):
+                continue
+            rows = staged.where(F.col("batch_id") == part.batch_id)
+            load_batch(store, rows, load_id, part.landed_at, part.batch_id, close_missing=False)
+
+    _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
     return store.commit_log().select("load_id", "load_ts", "batch_id", *COUNT_COLUMNS)
