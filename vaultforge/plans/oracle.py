@@ -346,3 +346,20 @@ FROM beer_feed GROUP BY batch_id"""
 
 
 ORACLE_SQL["feed_quality_report"] = "\nUNION ALL\n".join(_quality(c) for c in _RAW_COLUMNS)
+
+ORACLE_SQL["point_in_time_brewery"] = """
+WITH t AS (SELECT DISTINCT valid_from AS as_of FROM sat_brewery),
+     k AS (SELECT hash_key, min(valid_from) AS first_seen, min(id) AS brewery_id FROM hub_brewery GROUP BY hash_key)
+SELECT k.hash_key, k.brewery_id, t.as_of,
+       (SELECT max(s.valid_from) FROM sat_brewery s WHERE s.hash_key = k.hash_key AND s.valid_from <= t.as_of
+          AND (s.valid_to IS NULL OR t.as_of < s.valid_to)) AS sat_valid_from
+FROM k JOIN t ON t.as_of >= k.first_seen
+"""
+
+ORACLE_SQL["dim_brewery_scd2"] = """
+SELECT (SELECT min(id) FROM hub_brewery h WHERE h.hash_key = s.hash_key) AS brewery_id, s.hash_key,
+       dense_rank() OVER (PARTITION BY s.hash_key ORDER BY s.valid_from) AS version_no,
+       s.valid_from, s.valid_to, s.valid_to IS NULL AS is_current,
+       s.brewer, s.address, s.city, s.state, s.country, s.coordinates, s.website
+FROM sat_brewery s
+"""

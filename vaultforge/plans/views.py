@@ -230,21 +230,18 @@ def beers_per_brewery_current(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def point_in_time_beer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each beer key and each load time since it was first seen, the valid version.
+def point_in_time(hub: DataFrame, sat: DataFrame, id_alias: str) -> DataFrame:
+    """For each hub key and each satellite load time since the key was first seen,
+    the valid_from of the satellite version valid then (latest if several).
 
     The key-by-time grid is the output itself. Each satellite row is expanded
     only over the load times inside its own interval, so the work stays
     proportional to the output rather than to keys times versions.
     """
-    v = vault_tables(spark, tables_dir)
-    sat = v["sat_beer"]
     times = F.array(*[ts_literal(t) for t in load_times(sat)])
-    keys = v["hub_beer"].groupBy(HASH_KEY).agg(
-        F.min(VALID_FROM).alias("_first"), F.min("id").alias("beer_id")
-    )
+    keys = hub.groupBy(HASH_KEY).agg(F.min(VALID_FROM).alias("_first"), F.min("id").alias(id_alias))
     grid = keys.select(
-        HASH_KEY, "beer_id", F.explode(F.filter(times, lambda t: t >= F.col("_first"))).alias("as_of")
+        HASH_KEY, id_alias, F.explode(F.filter(times, lambda t: t >= F.col("_first"))).alias("as_of")
     )
     inside = F.filter(
         times,
@@ -256,33 +253,51 @@ def point_in_time_beer(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.max(VALID_FROM).alias("sat_valid_from"))
     )
     return grid.join(valid, [HASH_KEY, "as_of"], "left").select(
-        HASH_KEY, "beer_id", "as_of", "sat_valid_from"
+        HASH_KEY, id_alias, "as_of", "sat_valid_from"
     )
 
 
-def dim_beer_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type 2 beer dimension: every version with business key, validity and flags.
+def point_in_time_beer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point-in-time table: for each beer and each load time, which version was valid."""
+    v = vault_tables(spark, tables_dir)
+    return point_in_time(v["hub_beer"], v["sat_beer"], "beer_id")
+
+
+def point_in_time_brewery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point-in-time table: for each brewery and each load time, which version was valid."""
+    v = vault_tables(spark, tables_dir)
+    return point_in_time(v["hub_brewery"], v["sat_brewery"], "brewery_id")
+
+
+def scd2_dimension(hub: DataFrame, sat: DataFrame, id_alias: str, payload: list[str]) -> DataFrame:
+    """Type 2 dimension: every satellite version with its business key and flags.
 
     version_no is a dense rank of valid_from within the key; the window holds one
     key's versions, which grow by at most a few rows per load.
     """
-    v = vault_tables(spark, tables_dir)
-    beers = smallest_ids(v["hub_beer"], "beer_id")
+    ids = smallest_ids(hub, id_alias)
     rank = F.dense_rank().over(Window.partitionBy(HASH_KEY).orderBy(VALID_FROM))
-    return (
-        v["sat_beer"]
-        .join(beers, HASH_KEY, "left")
-        .select(
-            "beer_id",
-            HASH_KEY,
-            rank.cast("bigint").alias("version_no"),
-            VALID_FROM,
-            VALID_TO,
-            F.col(VALID_TO).isNull().alias("is_current"),
-            "name",
-            "alcohol_by_volume",
-            "international_bitterness_units",
-            "style",
-            "category",
-        )
+    return sat.join(ids, HASH_KEY, "left").select(
+        id_alias,
+        HASH_KEY,
+        rank.cast("bigint").alias("version_no"),
+        VALID_FROM,
+        VALID_TO,
+        F.col(VALID_TO).isNull().alias("is_current"),
+        *payload,
     )
+
+
+def dim_brewery_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 brewery dimension: every brewery version with its id, validity and flags."""
+    v = vault_tables(spark, tables_dir)
+    payload = ["brewer", "address", "city", "state", "country", "coordinates", "website"]
+    return scd2_dimension(v["hub_brewery"], v["sat_brewery"], "brewery_id", payload)
+
+
+def dim_beer_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type 2 beer dimension: every beer version with business key, validity and
+    flags; the long description is left out."""
+    v = vault_tables(spark, tables_dir)
+    payload = ["name", "alcohol_by_volume", "international_bitterness_units", "style", "category"]
+    return scd2_dimension(v["hub_beer"], v["sat_beer"], "beer_id", payload)
