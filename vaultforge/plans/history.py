@@ -166,31 +166,47 @@ def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Beers inserted, deleted or changed between consecutive feed snapshots.
 
-    Each (batch, id) is summarised by the sorted set of its distinct (brewery,
-    payload) rows; an id's rows in one batch are few, so the set is small.
+    Each (batch, id) stands for the set of its distinct (brewery, payload) rows.
+    The sets are compared exactly without gathering them: distinct rows of each
+    batch are outer-joined, NULL-safely, to the distinct rows of its predecessor;
+    an id changed when some row has no partner, was inserted when the
+    predecessor has none of its rows, and deleted when the batch has none.
     Batches are paired with their predecessor through the batch schedule.
     """
     cols = ["brewery_id"] + [c for c, _ in BEER_PAYLOAD]
-    staged = cleanse(read_feed(spark, tables_dir))
-    sets = staged.groupBy("batch_id", "id").agg(
-        F.array_sort(F.collect_set(F.struct(*cols))).alias("_set")
-    )
+    rows = cleanse(read_feed(spark, tables_dir)).select("batch_id", "id", *cols).distinct()
     order = Window.orderBy("snapshot_at", "batch_id")
     schedule = read_table(spark, tables_dir, "load_batches").select(
         "batch_id", F.lead("batch_id").over(order).alias("_next")
     )
     later = schedule.where(F.col("_next").isNotNull()).select(F.col("_next").alias("batch_id"))
-    cur = sets.join(later, "batch_id").select("batch_id", "id", F.col("_set").alias("_cur"))
-    prev = sets.join(schedule, "batch_id").where(F.col("_next").isNotNull()).select(
-        F.col("_next").alias("batch_id"), "id", F.col("_set").alias("_prev")
+    keys = ["batch_id", "id", *cols]
+    cur = rows.join(later, "batch_id").select(
+        *[F.col(k).alias(f"c_{k}") for k in keys], F.lit(1).alias("_cur")
+    )
+    prev = (
+        rows.join(schedule.where(F.col("_next").isNotNull()), "batch_id")
+        .withColumn("batch_id", F.col("_next"))
+        .select(*[F.col(k).alias(f"p_{k}") for k in keys], F.lit(1).alias("_prev"))
+    )
+    match = [F.col(f"c_{k}").eqNullSafe(F.col(f"p_{k}")) for k in keys]
+    both = cur.join(prev, match, "full_outer").select(
+        F.coalesce("c_batch_id", "p_batch_id").alias("batch_id"),
+        F.coalesce("c_id", "p_id").alias("id"),
+        "_cur",
+        "_prev",
+    )
+    per_id = both.groupBy("batch_id", "id").agg(
+        F.max("_cur").alias("_in_cur"),
+        F.max("_prev").alias("_in_prev"),
+        F.count(F.when(F.col("_cur").isNull() | F.col("_prev").isNull(), 1)).alias("_unmatched"),
     )
-    both = cur.join(prev, ["batch_id", "id"], "full_outer")
     change = (
-        F.when(F.col("_prev").isNull(), "inserted")
-        .when(F.col("_cur").isNull(), "deleted")
-        .when(~F.col("_cur").eqNullSafe(F.col("_prev")), "changed")
+        F.when(F.col("_in_prev").isNull(), "inserted")
+        .when(F.col("_in_cur").isNull(), "deleted")
+        .when(F.col("_unmatched") > 0, "changed")
     )
-    return both.select("batch_id", "id", change.alias("change")).where(F.col("change").isNotNull())
+    return per_id.select("batch_id", "id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def abv_quantiles_by_style(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
