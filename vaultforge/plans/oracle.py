@@ -363,3 +363,28 @@ SELECT (SELECT min(id) FROM hub_brewery h WHERE h.hash_key = s.hash_key) AS brew
        s.brewer, s.address, s.city, s.state, s.country, s.coordinates, s.website
 FROM sat_brewery s
 """
+
+_BREWERY_GROUP = ("source", "brewer", "address", "city", "state", "country", "coordinates", "website")
+
+
+def _same(a: str, b: str) -> str:
+    return " AND ".join([f"{a}.hash_key = {b}.hash_key"]
+                        + [f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in _BREWERY_GROUP])
+
+
+ORACLE_SQL["compact_satellite_versions"] = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT * FROM sat_brewery),
+starts AS (
+  SELECT * FROM r
+  WHERE NOT EXISTS (SELECT 1 FROM r p WHERE {_same('p', 'r')} AND p.valid_to = r.valid_from)),
+chain AS (
+  SELECT hash_key, {', '.join(_BREWERY_GROUP)}, valid_from AS start_from, valid_to AS cur_to FROM starts
+  UNION
+  SELECT c.hash_key, {', '.join('c.' + x for x in _BREWERY_GROUP)}, c.start_from, n.valid_to
+  FROM chain c JOIN r n ON {_same('n', 'c')} AND n.valid_from = c.cur_to)
+SELECT hash_key, start_from AS valid_from,
+       CASE WHEN count(*) FILTER (WHERE cur_to IS NULL) > 0 THEN NULL ELSE max(cur_to) END AS valid_to,
+       {', '.join(_BREWERY_GROUP)}
+FROM chain
+GROUP BY hash_key, start_from, {', '.join(_BREWERY_GROUP)}
+"""
