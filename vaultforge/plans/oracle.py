@@ -388,3 +388,87 @@ SELECT hash_key, start_from AS valid_from,
 FROM chain
 GROUP BY hash_key, start_from, {', '.join(_BREWERY_GROUP)}
 """
+
+# Staging keeps, per (batch, id, brewery id), the smallest cleansed row: all other
+# columns ascending, NULLs first.
+_OTHER = ("name", "cat_id", "style_id", "alcohol_by_volume", "international_bitterness_units",
+          "standard_reference_method", "description", "style", "category", "brewer", "address",
+          "city", "state", "country", "coordinates", "website")
+DEDUPED_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, id, brewery_id
+                               ORDER BY {', '.join(c + ' NULLS FIRST' for c in _OTHER)}) AS rn
+  FROM ({CLEANSED_SQL}))
+WHERE rn = 1
+"""
+_STAGED1 = f"(SELECT * FROM ({DEDUPED_SQL}) WHERE batch_id = 1)"
+_BEER_PAYLOAD = ("name", "alcohol_by_volume", "international_bitterness_units", "description", "style", "category")
+_BREWERY_PAYLOAD = ("brewer", "address", "city", "state", "country", "coordinates", "website")
+
+
+def _sat_load_sql(sat: str, key: str, payload: tuple) -> str:
+    cols = ", ".join(payload)
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM s.{c}" for c in payload)
+    all_null = " AND ".join(f"s.{c} IS NULL" for c in payload)
+    return f"""
+WITH staged AS (SELECT DISTINCT md5({key}) AS hash_key, {cols} FROM {_STAGED1}),
+open AS (SELECT * FROM {sat} WHERE valid_to IS NULL),
+new AS (
+  SELECT s.* FROM staged s
+  WHERE (NOT EXISTS (SELECT 1 FROM open o WHERE o.hash_key = s.hash_key) AND NOT ({all_null}))
+     OR EXISTS (SELECT 1 FROM open o WHERE o.hash_key = s.hash_key AND ({differs}))),
+ts AS (SELECT snapshot_at AS t FROM load_batches WHERE batch_id = 1)
+SELECT hash_key, valid_from, valid_to, source, {cols} FROM {sat} WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT o.hash_key, o.valid_from,
+       CASE WHEN EXISTS (SELECT 1 FROM new n WHERE n.hash_key = o.hash_key)
+              OR EXISTS (SELECT 1 FROM open p WHERE p.hash_key = o.hash_key AND p.valid_from > o.valid_from)
+              OR NOT EXISTS (SELECT 1 FROM staged s WHERE s.hash_key = o.hash_key)
+            THEN (SELECT t FROM ts) END,
+       o.source, {', '.join('o.' + c for c in payload)}
+FROM open o
+UNION ALL
+SELECT hash_key, (SELECT t FROM ts), CAST(NULL AS TIMESTAMP), 'beer_database', {cols} FROM new
+"""
+
+
+ORACLE_SQL.update({
+    "stage_dedupe": DEDUPED_SQL,
+    "stage_delete_where": f"SELECT * FROM ({DEDUPED_SQL}) WHERE NOT coalesce(alcohol_by_volume > 12.00, false)",
+    "stage_insert_rows": f"""
+SELECT * FROM {_STAGED1}
+UNION ALL
+SELECT 1, 'pilsner urquell', '99999', '88888', '99', '99', CAST(4.80 AS DECIMAL(4,2)), NULL, NULL,
+       'very good and tasty beer.', 'european lager', 'czech lager', 'pilsner urquell brewery in pilsen',
+       NULL, NULL, NULL, NULL, NULL, NULL
+""",
+    "conform_new_versions": f"""
+SELECT DISTINCT md5(id) AS hash_key,
+       CAST(strftime((SELECT snapshot_at FROM load_batches WHERE batch_id = 1), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)
+         AS valid_from,
+       CAST(NULL AS TIMESTAMP) AS valid_to, 'beer_database' AS source, {', '.join(_BEER_PAYLOAD)}
+FROM {_STAGED1}
+""",
+    "sat_beer_load": _sat_load_sql("sat_beer", "id", _BEER_PAYLOAD),
+    "sat_brewery_load": _sat_load_sql("sat_brewery", "brewery_id", _BREWERY_PAYLOAD),
+    "effectivity_load": f"""
+WITH pairs AS (SELECT DISTINCT md5(brewery_id || ';' || id) AS hash_key FROM {_KEYS1}),
+ts AS (SELECT snapshot_at AS t FROM load_batches WHERE batch_id = 1)
+SELECT hash_key, valid_from,
+       CASE WHEN valid_to IS NULL AND hash_key NOT IN (SELECT hash_key FROM pairs) THEN (SELECT t FROM ts)
+            ELSE valid_to END AS valid_to, source
+FROM satl_brewery_beer
+UNION ALL
+SELECT hash_key, (SELECT t FROM ts), CAST(NULL AS TIMESTAMP), 'beer_database' FROM pairs
+WHERE hash_key NOT IN (SELECT hash_key FROM satl_brewery_beer WHERE valid_to IS NULL)
+""",
+})
+ORACLE_SQL["stage_update_where"] = f"""
+SELECT batch_id, CASE WHEN id = '99999' THEN 'starobrno' ELSE name END AS name,
+       * EXCLUDE (batch_id, name)
+FROM ({ORACLE_SQL['stage_insert_rows']})
+"""
+ORACLE_SQL["sat_beer_new_versions"] = (
+    f"SELECT * FROM ({_sat_load_sql('sat_beer', 'id', _BEER_PAYLOAD)}) "
+    "WHERE valid_to IS NULL AND valid_from = (SELECT snapshot_at FROM load_batches WHERE batch_id = 1)"
+)
