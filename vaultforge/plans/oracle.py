@@ -472,3 +472,67 @@ ORACLE_SQL["sat_beer_new_versions"] = (
     f"SELECT * FROM ({_sat_load_sql('sat_beer', 'id', _BEER_PAYLOAD)}) "
     "WHERE valid_to IS NULL AND valid_from = (SELECT snapshot_at FROM load_batches WHERE batch_id = 1)"
 )
+
+_TS1 = "(SELECT snapshot_at FROM load_batches WHERE batch_id = 1)"
+
+
+def _post_load_tables() -> str:
+    """CTEs naming the six tables as they stand after loading batch 1."""
+    q = ORACLE_SQL
+    return f"""
+post_hub_beer AS (SELECT * FROM hub_beer UNION ALL {q['hub_beer_load']}),
+post_hub_brewery AS (SELECT * FROM hub_brewery UNION ALL {q['hub_brewery_load']}),
+post_link AS (SELECT * FROM link_brewery_beer UNION ALL {q['link_brewery_beer_load']}),
+post_sat_beer AS ({q['sat_beer_load']}),
+post_sat_brewery AS ({q['sat_brewery_load']}),
+post_satl AS ({q['effectivity_load']})"""
+
+
+ORACLE_SQL.update({
+    "stage_batch": _STAGED1.strip("()"),
+    "stage_all_batches": DEDUPED_SQL,
+    "repair_hub_duplicates": """
+SELECT hash_key, valid_from, source, id FROM (
+  SELECT *, row_number() OVER (PARTITION BY hash_key ORDER BY valid_from, source, id) AS rn FROM hub_brewery)
+WHERE rn = 1
+""",
+    "sat_close_superseded": f"""
+WITH s AS (SELECT * FROM sat_beer UNION ALL {ORACLE_SQL['sat_beer_new_versions']})
+SELECT hash_key, valid_from,
+       CASE WHEN valid_to IS NULL AND EXISTS (
+              SELECT 1 FROM s p WHERE p.hash_key = s.hash_key AND p.valid_to IS NULL AND p.valid_from > s.valid_from)
+            THEN {_TS1} ELSE valid_to END AS valid_to,
+       source, {', '.join(_BEER_PAYLOAD)}
+FROM s
+""",
+    "vault_load_batch": f"""
+WITH {_post_load_tables()}
+SELECT CAST(1 AS BIGINT) AS batch_id,
+  (SELECT count(*) FROM post_hub_beer) AS hub_beer_rows,
+  (SELECT count(*) FROM post_hub_brewery) AS hub_brewery_rows,
+  (SELECT count(*) FROM post_link) AS link_rows,
+  (SELECT count(*) FROM post_satl) AS satl_rows,
+  (SELECT count(*) FROM post_satl WHERE valid_to IS NULL) AS satl_open_rows,
+  (SELECT count(*) FROM post_sat_beer) AS sat_beer_rows,
+  (SELECT count(*) FROM post_sat_beer WHERE valid_to IS NULL) AS sat_beer_open_rows,
+  (SELECT count(*) FROM post_sat_brewery) AS sat_brewery_rows,
+  (SELECT count(*) FROM post_sat_brewery WHERE valid_to IS NULL) AS sat_brewery_open_rows
+""",
+    "reconcile_vault_with_snapshot": f"""
+WITH {_post_load_tables()},
+vault AS (
+  SELECT DISTINCT hb.id AS brewery_id, sb.brewer, sb.city, he.id AS beer_id, se.name, se.style
+  FROM post_hub_brewery hb
+  JOIN post_sat_brewery sb ON sb.hash_key = hb.hash_key AND sb.valid_to IS NULL
+  JOIN post_link l ON l.brewery_hash_key = hb.hash_key
+  JOIN post_satl e ON e.hash_key = l.hash_key AND e.valid_to IS NULL
+  JOIN post_hub_beer he ON he.hash_key = l.beer_hash_key
+  JOIN post_sat_beer se ON se.hash_key = he.hash_key AND se.valid_to IS NULL),
+snap AS (
+  SELECT DISTINCT {_whole('brewery_id')} AS brewery_id, brewer, city, {_whole('id')} AS beer_id, name, style
+  FROM {_STAGED1})
+(SELECT 'vault_only' AS side, * FROM (SELECT * FROM vault EXCEPT SELECT * FROM snap))
+UNION ALL
+(SELECT 'snapshot_only', * FROM (SELECT * FROM snap EXCEPT SELECT * FROM vault))
+""",
+})
