@@ -536,3 +536,29 @@ UNION ALL
 (SELECT 'snapshot_only', * FROM (SELECT * FROM snap EXCEPT SELECT * FROM vault))
 """,
 })
+
+ORACLE_SQL["stream_quarantine"] = ORACLE_SQL["quarantine_bad_feed_rows"]
+ORACLE_SQL["stream_hub_beer_append"] = f"""
+SELECT md5(f.id) AS hash_key, min(b.snapshot_at) AS valid_from, 'beer_database' AS source,
+       {_whole('f.id')} AS id
+FROM beer_feed f JOIN load_batches b ON b.batch_id = f.batch_id
+WHERE {_num('f.id')} AND {_num('f.brewery_id')}
+  AND NOT EXISTS (SELECT 1 FROM hub_beer h WHERE h.hash_key = md5(f.id))
+GROUP BY f.id
+"""
+# Of several open rows sharing the latest valid_from, the smallest row stays open.
+ORACLE_SQL["close_duplicate_open_rows"] = f"""
+WITH o AS (SELECT *, count(*) OVER (PARTITION BY hash_key) AS n, max(valid_from) OVER (PARTITION BY hash_key) AS m
+           FROM sat_beer WHERE valid_to IS NULL),
+keep AS (SELECT * EXCLUDE (rn) FROM (
+           SELECT *, row_number() OVER (PARTITION BY hash_key ORDER BY source NULLS FIRST,
+             {', '.join(c + ' NULLS FIRST' for c in _BEER_PAYLOAD)}) AS rn
+           FROM o WHERE n > 1 AND valid_from = m) WHERE rn = 1)
+SELECT hash_key, valid_from, valid_to, source, {', '.join(_BEER_PAYLOAD)} FROM sat_beer WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT hash_key, valid_from, valid_to, source, {', '.join(_BEER_PAYLOAD)} FROM o WHERE n = 1
+UNION ALL
+SELECT hash_key, valid_from, m, source, {', '.join(_BEER_PAYLOAD)} FROM o WHERE n > 1 AND valid_from < m
+UNION ALL
+SELECT hash_key, valid_from, valid_to, source, {', '.join(_BEER_PAYLOAD)} FROM keep
+"""
