@@ -7,7 +7,7 @@ from it, so the beer-and-brewery vault below is just one configuration.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -75,7 +75,6 @@ class VaultModel:
     links: tuple[Link, ...]
     satellites: tuple[Satellite, ...]
     source: str
-    table_order: tuple[str, ...] = field(default=())
 
     @property
     def tables(self) -> list[str]:
