@@ -7,6 +7,7 @@ here also report on feed quality and conflicts found on the way.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,9 +170,16 @@ def stage_batch_to(spark: SparkSession, feed: DataFrame, staging_root: str, batc
     which both cuts the lineage and lets every loader share one staging pass.
     """
     rows = feed.where(F.col("batch_id") == F.lit(batch_id))
-    write_parquet(quarantine(rows).drop("batch_id"), f"{staging_root}/quarantine/batch_id={batch_id}")
+    rejected = quarantine(rows).drop("batch_id")
     staged = dedupe(cleanse(rows)).drop("batch_id")
-    write_parquet(staged, f"{staging_root}/staged/batch_id={batch_id}")
+    # The two outputs are independent jobs over the same batch; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(write_parquet, rejected, f"{staging_root}/quarantine/batch_id={batch_id}"),
+            pool.submit(write_parquet, staged, f"{staging_root}/staged/batch_id={batch_id}"),
+        ]
+        for job in jobs:
+            job.result()
     return read_staged(spark, staging_root, batch_id)
 
 

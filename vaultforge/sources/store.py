@@ -87,10 +87,13 @@ class VaultStore:
         return any(i == load_id for i, _ in self.committed())
 
     def commit(self, load_id: int, load_ts: dt.datetime, batch_id: int, counts: dict) -> None:
+        """Write the load's commit record; from then on readers see the load."""
         row = [load_id, load_ts, batch_id] + [int(counts[c]) for c in COUNT_COLUMNS]
         df = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
         write_parquet(df, f"{self._commit_path()}/load={load_id}")
-        self._commits = None
+        done = self.committed() + [(load_id, load_ts)]
+        self._commits = sorted(done, key=lambda c: c[1])
+        self._last_counts = (load_id, {c: int(counts[c]) for c in COUNT_COLUMNS})
 
     # ---- reading tables ---------------------------------------------------
     def _base(self, table: str) -> DataFrame:
@@ -228,7 +231,10 @@ class VaultStore:
         written open. Only this load's output is read, not the vault.
         """
         done = self.committed()
-        if done:
+        cached = getattr(self, "_last_counts", None)
+        if done and cached is not None and cached[0] == done[-1][0]:
+            before = cached[1]
+        elif done:
             last = self.commit_log().where(F.col("load_id") == done[-1][0]).first().asDict()
             before = {c: last[c] for c in COUNT_COLUMNS}
         elif self.base_dir is None:
