@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vaultforge.operators.intervals import count_valid_at, islands
+from vaultforge.operators.intervals import count_valid_at, history_gaps, islands
 from vaultforge.plans.maintenance import close_duplicate_open, compact_versions, overlapping_pairs
 
 BASE = dt.datetime(2024, 1, 1)
@@ -98,3 +98,20 @@ def test_close_duplicate_open(spark):
     assert len(k_open) == 1 and k_open[0].valid_from == d(2)
     assert any(r.hash_key == "k" and r.valid_from == d(0) and r.valid_to == d(2) for r in out)
     assert len(out) == 4
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=rows_strategy)
+def test_history_gaps(spark, rows):
+    df, data = make(spark, rows)
+    got = {(r.hash_key, r.gap_from, r.gap_to) for r in history_gaps(df, "hash_key").collect()}
+    want = set()
+    iv = {(k, s, e) for k, s, e, _, _ in data}
+    for k, s, e in iv:
+        if e is None:
+            continue
+        covered = any(k2 == k and s2 <= e and (e2 is None or e2 > e) for k2, s2, e2 in iv)
+        later = [s2 for k2, s2, _ in iv if k2 == k and s2 > e]
+        if not covered and later:
+            want.add((k, e, min(later)))
+    assert got == want

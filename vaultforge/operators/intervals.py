@@ -76,3 +76,45 @@ def count_valid_at(
     return running.where(F.col("_grid") == 1).select(
         *groups, F.col("_t").alias(as_of), F.col("_n").cast("bigint").alias(name)
     )
+
+
+def history_gaps(df: DataFrame, key: str) -> DataFrame:
+    """Gaps in each key's history: ``key, gap_from, gap_to``.
+
+    A gap starts at a row's valid_to (any closed row, even an inverted one) that
+    no interval of the key covers while some interval starts later, and ends at
+    the earliest valid_from after it. One sweep per key, never pairs of rows:
+    island boundaries give the coverage at each point (a running sum), and the
+    next start is the smallest valid_from among the events that follow.
+    """
+    isl = islands(df, [key])
+    bounds = isl.select(key, F.col("start").alias("_t"), F.lit(0).alias("_kind"), F.lit(1).alias("_d"))
+    bounds = bounds.unionByName(
+        isl.where(F.col("end").isNotNull()).select(
+            key, F.col("end").alias("_t"), F.lit(0).alias("_kind"), F.lit(-1).alias("_d")
+        )
+    )
+    starts = df.select(key, F.col(VALID_FROM).alias("_t")).distinct().select(
+        key, "_t", F.lit(1).alias("_kind"), F.lit(0).alias("_d")
+    )
+    points = (
+        df.where(F.col(VALID_TO).isNotNull())
+        .select(key, F.col(VALID_TO).alias("_t"))
+        .distinct()
+        .select(key, "_t", F.lit(2).alias("_kind"), F.lit(0).alias("_d"))
+    )
+    order = Window.partitionBy(key).orderBy("_t", "_kind")
+    swept = (
+        bounds.unionByName(starts)
+        .unionByName(points)
+        .withColumn("_cover", F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "_next",
+            F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(
+                order.rowsBetween(1, Window.unboundedFollowing)
+            ),
+        )
+    )
+    return swept.where(
+        (F.col("_kind") == 2) & (F.col("_cover") == 0) & F.col("_next").isNotNull()
+    ).select(key, F.col("_t").alias("gap_from"), F.col("_next").alias("gap_to"))

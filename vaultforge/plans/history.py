@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultforge.functions import ts_literal
 from vaultforge.model import BEER_PAYLOAD, HASH_KEY, VALID_FROM, VALID_TO, VAULT_TABLES, BEER_VAULT
-from vaultforge.operators.intervals import count_valid_at, islands
+from vaultforge.operators.intervals import count_valid_at, history_gaps, islands
 from vaultforge.operators.staging import cleanse
 from vaultforge.plans.inputs import load_times, vault_tables
 from vaultforge.plans.views import smallest_ids
@@ -44,13 +44,7 @@ def brewery_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def returning_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps in beer history: when a beer was absent from the source and came back."""
     v = vault_tables(spark, tables_dir)
-    isl = islands(v["sat_beer"], [HASH_KEY])
-    nxt = Window.partitionBy(HASH_KEY).orderBy("start")
-    gaps = (
-        isl.withColumn("gap_to", F.lead("start").over(nxt))
-        .where(F.col("end").isNotNull() & F.col("gap_to").isNotNull())
-        .select(HASH_KEY, F.col("end").alias("gap_from"), "gap_to")
-    )
+    gaps = history_gaps(v["sat_beer"], HASH_KEY)
     beers = smallest_ids(v["hub_beer"], "beer_id")
     return gaps.join(beers, HASH_KEY, "left").select(HASH_KEY, "beer_id", "gap_from", "gap_to")
 
