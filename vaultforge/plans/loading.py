@@ -187,7 +187,7 @@ def link_brewery_beer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _write_version(spark, table: str, df: DataFrame) -> DataFrame:
     """Write a rewritten satellite as a new table in a fresh folder and read it back."""
     path = f"{new_run_dir(spark, table)}/{table}"
-    write_parquet(df, path)
+    write_parquet(df, path, check_inputs=False)  # a new folder
     return spark.read.schema(BEER_VAULT.schema(table)).parquet(path)
 
 

@@ -107,7 +107,7 @@ def vault_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_new_version(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     path = f"{new_run_dir(spark, table + '_repair')}/{table}"
-    write_parquet(df, path)
+    write_parquet(df, path, check_inputs=False)  # a new folder
     return spark.read.schema(BEER_VAULT.schema(table)).parquet(path)
 
 

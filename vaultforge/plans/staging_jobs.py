@@ -173,10 +173,13 @@ def stage_batch_to(spark: SparkSession, feed: DataFrame, staging_root: str, batc
     rejected = quarantine(rows).drop("batch_id")
     staged = dedupe(cleanse(rows)).drop("batch_id")
     # The two outputs are independent jobs over the same batch; run them together.
+    # Neither reads the staging folders, which only the loaders read afterwards.
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = [
-            pool.submit(write_parquet, rejected, f"{staging_root}/quarantine/batch_id={batch_id}"),
-            pool.submit(write_parquet, staged, f"{staging_root}/staged/batch_id={batch_id}"),
+            pool.submit(write_parquet, rejected, f"{staging_root}/quarantine/batch_id={batch_id}",
+                        check_inputs=False),
+            pool.submit(write_parquet, staged, f"{staging_root}/staged/batch_id={batch_id}",
+                        check_inputs=False),
         ]
         for job in jobs:
             job.result()

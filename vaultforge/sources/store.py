@@ -90,7 +90,7 @@ class VaultStore:
         """Write the load's commit record; from then on readers see the load."""
         row = [load_id, load_ts, batch_id] + [int(counts[c]) for c in COUNT_COLUMNS]
         df = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-        write_parquet(df, f"{self._commit_path()}/load={load_id}")
+        write_parquet(df, f"{self._commit_path()}/load={load_id}", check_inputs=False)
         done = self.committed() + [(load_id, load_ts)]
         self._commits = sorted(done, key=lambda c: c[1])
         self._last_counts = (load_id, {c: int(counts[c]) for c in COUNT_COLUMNS})
@@ -192,7 +192,8 @@ class VaultStore:
         """
         cols = self.model.schema(table).fieldNames()
         out = df.select(*cols).sortWithinPartitions(HASH_KEY)
-        write_parquet(out, f"{self.root}/{table}/load={load_id}")
+        # Readers list only committed loads' folders, never this one.
+        write_parquet(out, f"{self.root}/{table}/load={load_id}", check_inputs=False)
 
     def write_satellite(self, table: str, load_id: int, rows: DataFrame) -> None:
         """Write a satellite's changed rows: those closed now and all open ones.

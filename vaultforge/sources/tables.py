@@ -58,13 +58,18 @@ def _norm(path: str) -> str:
     return p.rstrip("/")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by=None, check_inputs: bool = True
+) -> None:
     """Write ``df`` as Parquet, refusing to overwrite a folder the plan reads.
 
     Overwriting deletes the target before the job reads its input, so a plan that
-    reads from the target would lose its data.
+    reads from the target would lose its data. The check lists the plan's input
+    files on the driver; writers whose target cannot be an input by construction
+    (a new folder, or a load's own folder that readers ignore until it is
+    committed) pass ``check_inputs=False`` to skip that listing on large tables.
     """
-    if mode == "overwrite":
+    if mode == "overwrite" and check_inputs:
         target = _norm(path) + "/"
         for f in df.inputFiles():
             if (_norm(f) + "/").startswith(target):

@@ -111,7 +111,10 @@ def hub_append_stream(
             F.min("_known").alias("_known")
         )
         fresh = fresh.where(F.col("_known").isNull() | (F.col(VALID_FROM) < F.col("_known")))
-        write_parquet(fresh.select(*HUB_SCHEMA.fieldNames()), f"{appended_path}/epoch={epoch}")
+        # The plan reads only earlier epochs' folders (pruned by the epoch filter),
+        # so replacing this epoch's folder on a replay cannot lose its input.
+        write_parquet(fresh.select(*HUB_SCHEMA.fieldNames()), f"{appended_path}/epoch={epoch}",
+                      check_inputs=False)
 
     _run(read_landing(spark, landing), each, checkpoint)
     return appended_hub_rows(spark, appended_path)
