@@ -1,4 +1,4 @@
-"""Satellite loads: type 2 versions from a full snapshot, in one join per satellite.
+"""Satellite loads: type 2 versions from a full snapshot, one shuffle per satellite.
 
 A load compares the batch's distinct (key, payload) rows with the satellite's
 open rows. Per key it needs only a summary of the open rows (how many, latest
@@ -48,8 +48,8 @@ def conform(staged: DataFrame, spec: Satellite, ts: Column, source: str) -> Data
     )
 
 
-def _payload(cols: list[str], prefix: str = "") -> Column:
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in cols])
+def _payload(cols: list[str]) -> Column:
+    return F.struct(*[F.col(c) for c in cols])
 
 
 def _all_null(cols: list[str]) -> Column:
