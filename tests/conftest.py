@@ -8,7 +8,7 @@ from vaultforge.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[8]", "vaultforge-tests", 8)
+    s = build_session("local[*]", "vaultforge-tests", 8)
     if not s.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="vaultforge-tests-")
         s.conf.set("spark.checkpoint.dir", folder)
