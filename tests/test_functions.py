@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vaultforge.functions import (
@@ -96,3 +98,34 @@ def test_load_time_now_is_whole_seconds_utc(spark):
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for t in (load_time_now(), load_time_now(spark)):
         assert t.microsecond == 0 and abs((now - t).total_seconds()) < 30
+
+
+# Number-like texts made up for this test: signs, dots, exponents, spaces, junk.
+number_texts = st.one_of(
+    st.from_regex(r"\A ?[+-]?[0-9]{0,4}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})? ?\Z", fullmatch=True),
+    st.text(alphabet="0123456789.,+-eE aN/", max_size=8),
+)
+
+
+def python_parse(text):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    if text is None or not re.fullmatch(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+        return False, None, None
+    with localcontext() as ctx:
+        ctx.prec = 200
+        value = Decimal(text.strip(" "))
+        whole = value.quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        whole = int(whole) if abs(whole) < 2**63 else None
+        dec = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        dec = dec if abs(dec) <= Decimal("99.99") else None
+    return True, whole, dec
+
+
+@settings(max_examples=60, deadline=None)
+@given(texts=st.lists(number_texts, min_size=1, max_size=20))
+def test_number_parsing_matches_decimal_arithmetic(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(is_number("t"), parse_whole("t"), parse_decimal("t", 4, 2)).collect()]
+    assert got == [python_parse(t) for t in texts]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Java regular expression for a number written as text, spaces allowed around it.
 NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# A number whose digits are all zero, whatever its exponent.
+ZERO_PATTERN = r"^ *[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,13 +26,21 @@ def is_number(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
+def _zero(c: Column) -> Column:
+    # Spark's text-to-decimal cast refuses a zero with a large exponent ('0E40')
+    # as too wide, although its value is 0.
+    return F.coalesce(c.rlike(ZERO_PATTERN), F.lit(False))
+
+
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Parse to decimal(precision, scale), rounding once; NULL on junk or overflow."""
     c = _col(c)
-    return F.when(is_number(c), F.trim(c).try_cast(f"decimal({precision},{scale})"))
+    target = f"decimal({precision},{scale})"
+    return F.when(_zero(c), F.lit(0).cast(target)).when(is_number(c), F.trim(c).try_cast(target))
 
 
 def parse_whole(c: Column | str) -> Column:
     """Parse to a whole bigint, rounding half away from zero; NULL on junk or overflow."""
     c = _col(c)
-    return F.when(is_number(c), F.trim(c).try_cast("decimal(38,0)").try_cast("bigint"))
+    parsed = F.trim(c).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(_zero(c), F.lit(0).cast("bigint")).when(is_number(c), parsed)
