@@ -129,3 +129,22 @@ def test_number_parsing_matches_decimal_arithmetic(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [tuple(r) for r in df.select(is_number("t"), parse_whole("t"), parse_decimal("t", 4, 2)).collect()]
     assert got == [python_parse(t) for t in texts]
+
+
+# Key texts made up for this test, non-ASCII and separators included.
+key_texts = st.one_of(st.none(), st.text(max_size=12))
+
+
+@settings(max_examples=30, deadline=None)
+@given(pairs=st.lists(st.tuples(key_texts, key_texts), min_size=1, max_size=15))
+def test_hash_key_matches_md5_of_utf8(spark, pairs):
+    import hashlib
+
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [tuple(r) for r in df.select(hash_key("a"), hash_key("b", "a")).collect()]
+    want = [
+        (hashlib.md5((a or "").encode()).hexdigest(),
+         hashlib.md5(f"{b or ''};{a or ''}".encode()).hexdigest())
+        for a, b in pairs
+    ]
+    assert got == want
