@@ -44,8 +44,19 @@ def stage_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows whose beer or brewery id is not a number, with the reason."""
-    return quarantine(read_feed(spark, tables_dir))
+    """Feed rows whose beer or brewery id is not a number, with the reason.
+
+    The rows are written as the quarantine table, partitioned by batch, in a new
+    folder; the written table is returned.
+    """
+    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    rejected = quarantine(read_feed(spark, tables_dir))
+    rejected.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    schema = T.StructType(
+        [T.StructField("batch_id", T.LongType()), T.StructField("extracted_at", T.TimestampNTZType())]
+        + [T.StructField(c, T.StringType()) for c in ("id", "brewery_id", "name", "reason")]
+    )
+    return spark.read.schema(schema).parquet(path).select(*rejected.columns)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
