@@ -30,3 +30,19 @@ def test_sample_is_part_of_current_view(spark, sf001):
     full = rows_of(views.current_view(spark, sf001))
     assert sum(sample.values()) == min(10, sum(full.values()))
     assert all(full[r] >= n for r, n in sample.items())
+
+
+@pytest.mark.parametrize("name", ["load_date_text", "as_of_view", "point_in_time_beer", "conform_new_versions"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    from vaultforge.plans import history, loading, staging_jobs
+
+    fn = next(getattr(m, name) for m in (staging_jobs, views, history, loading) if hasattr(m, name))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(rows_of(fn(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
