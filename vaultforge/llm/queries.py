@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import language_id, simhash
+from vaultforge.llm import language_id, simhash, substring_dedup
 from vaultforge.sources.tables import read_table
 
 
@@ -28,3 +28,9 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_copies(read_table(spark, tables_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def repeats_removed_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what is left."""
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
