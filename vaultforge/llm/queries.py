@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import language_id, simhash, substring_dedup
+from vaultforge.llm import decontamination, language_id, simhash, substring_dedup
 from vaultforge.sources.tables import read_table
 
 
@@ -34,3 +34,10 @@ def repeats_removed_from_documents(spark: SparkSession, tables_dir: str) -> Data
     """How much of every document repeats earlier ones, and a digest of what is left."""
     found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much was changed."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    found = decontamination.find_items(docs, items, keep=["doc_id"])
+    return found.select("doc_id", F.inline("leaks"))

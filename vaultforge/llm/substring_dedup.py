@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Key = tuple[pa.Scalar, ...]
-GROUP_BYTES = 16 << 20  # text in a group of documents, about
+GROUP_BYTES = 8 << 20  # text in a group of documents, about
 
 
 class Words:
