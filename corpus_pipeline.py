@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import language_id, simhash
+from vaultforge.llm import decontamination, language_id, simhash, substring_dedup, subwords
 from vaultforge.llm.texts import written
 from vaultforge.sources.tables import read_table
 
@@ -26,9 +26,35 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return simhash.drop_near_copies(docs)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Remove passages of 13 words and more that a document with a smaller id also holds.
+
+    Other text stays as it is, line ends included. A document of which nothing is left goes.
+    """
+    kept = substring_dedup.remove_repeats(docs)
+    return kept.filter("n_removed = 0 OR n_removed < n_words").select(
+        *(F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns)
+    )
+
+
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    found = decontamination.find_items(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.filter(F.size("leaks") == 0).select(docs.columns)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The subword ids of each document that is left."""
+    vocabulary = subwords.load_vocabulary(subwords.default_model())
+    return subwords.encode(docs, vocabulary).select("doc_id", "ids")
+
+
 STAGES = [
     ("language identification", known_language),
     ("near copies", one_of_near_copies),
+    ("repeated passages", without_repeats),
+    ("benchmark items", without_benchmark_items),
+    ("subword encoding", encoded),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import decontamination, language_id, simhash, substring_dedup
+from vaultforge.llm import decontamination, language_id, simhash, substring_dedup, subwords
 from vaultforge.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeats_removed_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what is left."""
-    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
@@ -41,3 +41,13 @@ def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFr
     docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     found = decontamination.find_items(docs, items, keep=["doc_id"])
     return found.select("doc_id", F.inline("leaks"))
+
+
+def pieces_of_documents(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's subword ids, and whether decoding them gives back its text.
+
+    ``model`` is a SentencePiece model file."""
+    vocabulary = subwords.load_vocabulary(model or subwords.default_model())
+    encoded = subwords.encode(read_table(spark, tables_dir, "documents"), vocabulary)
+    same = (F.xxhash64("decoded") == F.col("text_key")).alias("round_trip")
+    return subwords.decode(encoded, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_ids"), same)

@@ -14,12 +14,14 @@ of documents share costs a bucket one entry for each group, never one for each p
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Key = tuple[pa.Scalar, ...]
 GROUP_BYTES = 8 << 20  # text in a group of documents, about
@@ -29,8 +31,8 @@ class Words:
     """The words of a group of documents, one after the other, as hashes."""
 
     def __init__(self, docs: pa.Table):
-        texts = docs.column("text").cast(pa.binary()).to_pylist()
-        ids = docs.column("doc_id").combine_chunks()
+        texts = docs.column("__text").cast(pa.binary()).to_pylist()
+        ids = docs.column("__id").combine_chunks()
         self.words = [(t or b"").split() for t in texts]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.named = np.asarray(ids.is_valid())
@@ -170,7 +172,7 @@ def _first_owners(key: Key, rows: pa.Table) -> pa.Table:
     return _replies(key, rows, source, hashes, lowest)
 
 
-def _kept(window: int):
+def _kept(window: int, columns: list[str]):
     def run(key: Key, docs: pa.Table, copied: pa.Table) -> pa.Table:
         words = Words(docs)
         gone = np.zeros(len(words.doc) + 1, np.int64)
@@ -184,53 +186,66 @@ def _kept(window: int):
             np.add.at(gone, starts, 1)
             np.add.at(gone, starts + window, -1)
         stays = np.cumsum(gone)[:-1] == 0
-        removed, lines = [], []
-        for own, end in zip(words.words, words.ends.tolist()):
+        texts = docs.column("__text").cast(pa.binary()).to_pylist()
+        removed, digests = [], []
+        for i, (own, end) in enumerate(zip(words.words, words.ends.tolist())):
             mask = stays[end - len(own) : end]
             removed.append(len(own) - int(mask.sum()))
-            lines.append(b" ".join(own if not removed[-1] else [own[i] for i in np.flatnonzero(mask)]))
+            if removed[-1]:
+                texts[i] = _cut(texts[i], mask)
+                own = [own[k] for k in np.flatnonzero(mask)]
+            digests.append(hashlib.sha256(b" ".join(own)).hexdigest())
         made = {
+            "__text": pa.array(texts, pa.binary()).cast(pa.string()),
             "n_words": pa.array(words.sizes),
             "n_removed": pa.array(removed, pa.int64()),
-            "kept": pa.array([x.decode() for x in lines], pa.string()),
-            "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in lines], pa.string()),
+            "kept_sha256": pa.array(digests, pa.string()),
         }
-        return pa.table({"doc_id": docs.column("doc_id"), "text_key": docs.column("text_key"), **made})
+        return pa.table({**{c: docs.column(c) for c in columns}, **made})
 
     return run
 
 
-def remove_repeats(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 13, with_text: bool = True
-) -> DataFrame:
-    """What is left of each document without the passages that an earlier one holds.
+def _cut(text: bytes, stays: np.ndarray) -> bytes:
+    """The text without some of its words and the white space after them."""
+    starts = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
+    edges = np.flatnonzero(np.diff(np.r_[False, stays, False]))
+    return b"".join(text[starts[a] : starts[b]] for a, b in edges.reshape(-1, 2).tolist())
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 13) -> DataFrame:
+    """The documents without the passages that earlier ones hold.
 
     Words are the runs of characters between spaces and the characters x09 to x0D. A word
-    goes if a window of ``window`` words of its document covers it whose words also follow
-    each other in a document with a smaller id. Windows are judged on the input, not on
-    what is left.
-
-    Returns ``doc_id``, ``text_key`` (a hash of the text, to tell rows with one id apart),
-    ``n_words``, ``n_removed``, ``kept`` (the words that stay, joined by one space; left out
-    if ``with_text`` is false) and ``kept_sha256`` of these. Null and empty texts have no
-    words. A document without an id is neither earlier nor later than others and stays
-    whole; rows with the same id are not copies of each other.
+    goes, with the white space after it, if a window of ``window`` words of its document
+    covers it whose words also follow each other in a document with a smaller id. Windows
+    are judged on the input, not on what is left.
+
+    Returned are all columns with the shorter text, and ``n_words``, ``n_removed`` and
+    ``kept_sha256``, the digest of the words that stay, joined by one space; columns of
+    ``docs`` with these names are replaced. Null and empty texts have no words. A document
+    without an id is neither earlier nor later than others and stays whole; rows with the
+    same id are not copies of each other.
     """
     block = (window + 1) // 2
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_BYTES)
-    key = F.xxhash64(F.col(text))
+    new = ("n_words", "n_removed", "kept_sha256")
+    columns = [c for c in docs.columns if c != text and c not in new]
     dealt = docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"), key.alias("text_key"), F.col(text).alias("text")
-    ).withColumn("grp", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(groups)).cast("int"))
-    dealt = dealt.repartition("grp")
+        *columns,
+        F.col(doc_id).cast("long").alias("__id"),
+        F.col(text).alias("__text"),
+        F.pmod(F.xxhash64(doc_id, text), F.lit(groups)).cast("int").alias("grp"),
+    ).repartition("grp")
     sent, back = "bucket int, grp int, a binary", "grp int, bucket int, a binary"
     probes = dealt.groupBy("grp").applyInArrow(_probes(block, groups), sent)
     shared = probes.groupBy("bucket").applyInArrow(_shared_blocks, back)
     windows = dealt.groupBy("grp").cogroup(shared.groupBy("grp"))
     windows = windows.applyInArrow(_windows(block, window, groups), f"{sent}, b binary")
     copied = windows.groupBy("bucket").applyInArrow(_first_owners, f"{back}, b binary")
-    schema = "doc_id long, text_key long, n_words long, n_removed long, kept string, kept_sha256 string"
-    found = dealt.groupBy("grp").cogroup(copied.groupBy("grp")).applyInArrow(_kept(window), schema)
-    return found if with_text else found.drop("kept")
+    schema = T.StructType([docs.schema[c] for c in columns])
+    schema = schema.add("__text", "string").add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
+    found = dealt.groupBy("grp").cogroup(copied.groupBy("grp")).applyInArrow(_kept(window, columns), schema)
+    return found.select(*(F.col("__text").alias(c) if c == text else c for c in docs.columns if c not in new), *new)
