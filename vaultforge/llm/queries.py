@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import decontamination, language_id, simhash, substring_dedup, subwords
+from vaultforge.llm import decontamination, language_id, lm_scoring, simhash, substring_dedup, subwords, vector_search
 from vaultforge.sources.tables import read_table
 
 
@@ -51,3 +51,21 @@ def pieces_of_documents(spark: SparkSession, tables_dir: str, model: str | None
     encoded = subwords.encode(read_table(spark, tables_dir, "documents"), vocabulary)
     same = (F.xxhash64("decoded") == F.col("text_key")).alias("round_trip")
     return subwords.decode(encoded, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_ids"), same)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 rows with the highest integer inner product for every 20th embedding."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.integers("embedding").alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def probability_of_documents(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's probability under a subword model of the documents outside fold 1.
+
+    ``model`` is the SentencePiece model file with the pieces."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold() == 1, F.lit(False))
+    vocabulary = subwords.load_vocabulary(model or subwords.default_model())
+    found = lm_scoring.score_texts(docs, ~held_out, vocabulary)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultforge.llm.texts import dealt_to_groups
+
 Key = tuple[pa.Scalar, ...]
-GROUP_BYTES = 8 << 20  # text in a group of documents, about
 
 
 class Words:
@@ -228,17 +229,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     same id are not copies of each other.
     """
     block = (window + 1) // 2
-    spark = docs.sparkSession
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // GROUP_BYTES)
     new = ("n_words", "n_removed", "kept_sha256")
     columns = [c for c in docs.columns if c != text and c not in new]
-    dealt = docs.select(
-        *columns,
-        F.col(doc_id).cast("long").alias("__id"),
-        F.col(text).alias("__text"),
-        F.pmod(F.xxhash64(doc_id, text), F.lit(groups)).cast("int").alias("grp"),
-    ).repartition("grp")
+    named = docs.select(*columns, F.col(doc_id).cast("long").alias("__id"), F.col(text).alias("__text"))
+    dealt, groups = dealt_to_groups(named, "__text", "__id")
     sent, back = "bucket int, grp int, a binary", "grp int, bucket int, a binary"
     probes = dealt.groupBy("grp").applyInArrow(_probes(block, groups), sent)
     shared = probes.groupBy("bucket").applyInArrow(_shared_blocks, back)

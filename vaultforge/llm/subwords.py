@@ -40,8 +40,9 @@ class Vocabulary:
     of merges has ranks instead; by Zipf's law they stand for such logarithms.
     """
 
-    def __init__(self, model: bytes):
-        self.model, proto = model, ModelProto()
+    def __init__(self, model: bytes, scores: np.ndarray | None = None):
+        """``scores`` replaces those of the model, one for each id."""
+        self.model, self.given, proto = model, scores, ModelProto()
         proto.ParseFromString(model)
         spec, kinds = proto.normalizer_spec, ModelProto.SentencePiece
         ranked = proto.trainer_spec.model_type == proto.trainer_spec.BPE
@@ -55,7 +56,10 @@ class Vocabulary:
                 self.bytes[int(p.piece[1:-1], 16)] = i
                 self.surface[i] = bytes([int(p.piece[1:-1], 16)])
             elif p.type == kinds.NORMAL:
-                p.score = -math.log(RANK_SHIFT - p.score) if ranked else p.score
+                if scores is not None:
+                    p.score = scores[i]
+                elif ranked:
+                    p.score = -math.log(RANK_SHIFT - p.score)
                 self.pieces[p.piece.replace(SPACE, " ")] = i, p.score
             else:
                 self.surface[i] = b""
@@ -72,7 +76,7 @@ class Vocabulary:
         self.known: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return Vocabulary, (self.model,)
+        return Vocabulary, (self.model, self.given)
 
     def scores(self, text: str, start: int, until: int) -> tuple[list[float], list[int]]:
         """The best score from ``start`` to each position, over pieces that begin before
