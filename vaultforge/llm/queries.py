@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import decontamination, language_id, lm_scoring, simhash, substring_dedup, subwords, vector_search
+from vaultforge.llm import decontamination, language_id, lm_scoring, page_text, simhash, substring_dedup, subwords, vector_search
 from vaultforge.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def probability_of_documents(spark: SparkSession, tables_dir: str, model: str |
     vocabulary = subwords.load_vocabulary(model or subwords.default_model())
     found = lm_scoring.score_texts(docs, ~held_out, vocabulary)
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_text(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
