@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import decontamination, language_id, lm_scoring, page_text, simhash, substring_dedup, subwords, vector_search
+from vaultforge.llm import decontamination, language_id, licences, lm_scoring, page_text, simhash, substring_dedup, subwords, vector_search
 from vaultforge.sources.tables import read_table
 
 
@@ -75,3 +75,9 @@ def text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract_text(read_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def licences_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with the licence's family."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licences.find_licences(docs, licences.train(docs))
