@@ -69,7 +69,9 @@ class Items:
 
     def found(self, text: bytes | None) -> list[tuple]:
         """The items that a text holds, each with its fewest edits."""
-        line = normal(text or b"")
+        if not text or not self.given:
+            return []
+        line = normal(text)
         starts: dict[int, set[int]] = {}
         for end, places in self.automaton.iter(line):
             for number, part in places:

@@ -115,7 +115,8 @@ def _probabilities(rows: DataFrame, pipeline: PipelineModel, families: list[str]
 
 
 def paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each line of text, with its number and words.
+    """One row for each line of text, with its number (``paragraph``), and in ``__of`` the
+    ``line`` and its ``words``.
 
     The words are made inside the generator: as a plain column, the optimizer would put their
     expression wherever they are used, and find them anew for each run of words."""
@@ -178,13 +179,15 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", leas
     ``paragraph`` (from 0), its ``line``, the licence ``family``, the model's ``probability``
     and ``overlap``, the share of the line's three-word runs that the family's notices hold.
 
-    A line counts if the model is sure enough and at least ``least_overlap`` of it is in the
+    A line counts if the model is sure enough and more than ``least_overlap`` of it is in the
     notices. Lines without any such run could not pass, so the model skips them. Null and
     empty texts state nothing; repeated rows are each reported. Columns of these names are
     replaced.
     """
-    own = docs.drop("paragraph", "line", "family", "probability", "overlap", "words")
-    likely = paragraphs(own, text).filter(_resembles(F.col("__of.words"))).select("*", "__of.*").drop("__of")
+    new = ("paragraph", "line", "family", "probability", "overlap")
+    own = F.struct(*(c for c in docs.columns if c != text and c not in new)).alias("__row")
+    likely = paragraphs(docs.select(own, F.col(text).alias("text"))).filter(_resembles(F.col("__of.words")))
+    likely = likely.select("__row", "paragraph", "__of.*")
     likely = written(likely, "licence-lines")
     judged = _probabilities(likely, model.pipeline, model.families).filter(F.col("probability") >= model.least)
     runs = grams(F.col("words"), 3)
@@ -193,4 +196,4 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", leas
         return F.size(F.filter(runs, lambda g: g.isin(held))) / F.size(runs)
 
     overlap = F.coalesce(*(F.when(F.col("family") == f, share(held)) for f, held in _notice_runs().items()))
-    return judged.withColumn("overlap", overlap).filter(F.col("overlap") >= least_overlap).drop("words")
+    return judged.withColumn("overlap", overlap).filter(F.col("overlap") > least_overlap).select("__row.*", *new)

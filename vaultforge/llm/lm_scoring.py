@@ -133,7 +133,7 @@ def score_texts(
         "__text",
         "__id",
     )
-    own = written(dealt.groupBy("grp").applyInArrow(_distinct_words, "grp int, word string, n long"), "words")
+    own = written(dealt.groupBy("__grp").applyInArrow(_distinct_words, "grp int, word string, n long"), "words")
     words = written(own.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     ends = docs.filter(learns == 1).count()
     seen = words.filter("n > 0").agg(F.count("*"), F.sum("n")).first()
@@ -157,5 +157,5 @@ def score_texts(
     schema = dealt.select(*columns).schema.add("n_tokens", "long").add("n_known", "long")
     schema = schema.add("base_score", "double").add("score", "double")
     run = _document_scores(float(np.log10(0.5 / space)), of_end, columns)
-    found = dealt.groupBy("grp").cogroup(back.groupBy("grp")).applyInArrow(run, schema)
+    found = dealt.groupBy("__grp").cogroup(back.groupBy("grp")).applyInArrow(run, schema)
     return found.withColumn("train_tokens", F.lit(total).cast("long")).select(*columns, *new)

@@ -234,12 +234,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     named = docs.select(*columns, F.col(doc_id).cast("long").alias("__id"), F.col(text).alias("__text"))
     dealt, groups = dealt_to_groups(named, "__text", "__id")
     sent, back = "bucket int, grp int, a binary", "grp int, bucket int, a binary"
-    probes = dealt.groupBy("grp").applyInArrow(_probes(block, groups), sent)
+    probes = dealt.groupBy("__grp").applyInArrow(_probes(block, groups), sent)
     shared = probes.groupBy("bucket").applyInArrow(_shared_blocks, back)
-    windows = dealt.groupBy("grp").cogroup(shared.groupBy("grp"))
+    windows = dealt.groupBy("__grp").cogroup(shared.groupBy("grp"))
     windows = windows.applyInArrow(_windows(block, window, groups), f"{sent}, b binary")
     copied = windows.groupBy("bucket").applyInArrow(_first_owners, f"{back}, b binary")
     schema = T.StructType([docs.schema[c] for c in columns])
     schema = schema.add("__text", "string").add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
-    found = dealt.groupBy("grp").cogroup(copied.groupBy("grp")).applyInArrow(_kept(window, columns), schema)
+    found = dealt.groupBy("__grp").cogroup(copied.groupBy("grp")).applyInArrow(_kept(window, columns), schema)
     return found.select(*(F.col("__text").alias(c) if c == text else c for c in docs.columns if c not in new), *new)

@@ -72,13 +72,13 @@ def map_texts(
 
 
 def dealt_to_groups(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, int]:
-    """Deal documents to groups (column ``grp``) that hold about SLICE_BYTES of text each,
+    """Deal documents to groups (column ``__grp``) that hold about SLICE_BYTES of text each,
     and the number of groups. A plan that uses the result several times shuffles it once."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(least, total // SLICE_BYTES)
     number = F.pmod(F.xxhash64(doc_id, text), F.lit(groups)).cast("int")
-    return docs.withColumn("grp", number).repartition("grp"), groups
+    return docs.withColumn("__grp", number).repartition("__grp"), groups
 
 
 def shared_folder(spark: SparkSession) -> str:
