@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,12 +7,7 @@ from vaultforge.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", "vaultforge-tests", 8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vaultforge-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
-    yield s
+    yield build_session("local[*]", "vaultforge-tests", 8)
 
 
 @pytest.fixture(scope="session")

@@ -148,3 +148,13 @@ def test_hash_key_matches_md5_of_utf8(spark, pairs):
         for a, b in pairs
     ]
     assert got == want
+
+
+def test_load_dates_ignore_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        skipped = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00.75' AS t")
+        assert skipped.select(load_date_text("t")).first()[0] == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -84,6 +84,22 @@ def test_compact_versions(spark):
     assert got == want
 
 
+def test_compact_versions_follow_chains(spark):
+    """Interleaved chains stay apart, and an empty interval continues only what ends there."""
+    d = lambda n: BASE + dt.timedelta(days=n)
+    data = [
+        *(("k", d(a), d(b), "src", "x") for a, b in [(1, 3), (3, 5), (2, 4), (4, 6)]),
+        *(("m", d(a), d(b), "src", None) for a, b in [(1, 2), (5, 5)]),
+        ("n", d(1), d(3), "src", "x"), ("n", d(3), None, "src", "x"), ("n", d(3), None, "src", "x"),
+    ]
+    got = {tuple(r) for r in compact_versions(spark.createDataFrame(data, SCHEMA), ["name"]).collect()}
+    assert got == {
+        ("k", d(1), d(5), "src", "x"), ("k", d(2), d(6), "src", "x"),
+        ("m", d(1), d(2), "src", None), ("m", d(5), d(5), "src", None),
+        ("n", d(1), None, "src", "x"),
+    }
+
+
 def test_close_duplicate_open(spark):
     d = lambda n: BASE + dt.timedelta(days=n)
     data = [

@@ -8,6 +8,7 @@ from tests.helpers import rows_of
 from vaultforge.functions import ts_literal
 from vaultforge.model import BEER_VAULT
 from vaultforge.operators import satellites as sat_ops
+from vaultforge.plans import loading
 from vaultforge.plans.inputs import staged_batch, vault_tables, load_time
 from vaultforge.plans.loading import LoadRefused, create_empty_vault, load_batch, load_schedule
 from vaultforge.plans.views import state_view
@@ -210,3 +211,13 @@ def test_load_sizes_agree_with_the_single_steps(spark, data_root, folder_name):
     assert (got["satl_rows"], got["satl_open_rows"]) == sizes(loading.effectivity_load(spark, folder))
     assert (got["sat_beer_rows"], got["sat_beer_open_rows"]) == sizes(loading.sat_beer_load(spark, folder))
     assert (got["sat_brewery_rows"], got["sat_brewery_open_rows"]) == sizes(loading.sat_brewery_load(spark, folder))
+
+
+def test_jobs_with_a_lasting_folder_resume_and_refuse(spark, sf0001):
+    root = new_run_dir(spark, "lasting")
+    first = loading.vault_load_batch(spark, sf0001, 1, root=root)
+    assert first.count() == 1
+    with pytest.raises(loading.LoadRefused):
+        loading.vault_load_batch(spark, sf0001, 1, root=root)
+    log = loading.vault_backfill_batches(spark, sf0001, root=root)
+    assert {r.batch_id for r in log.collect()} == {1, 2, 3, 4, 5, 6}

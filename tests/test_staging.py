@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vaultforge.operators import rows as row_ops
@@ -112,3 +113,20 @@ def test_ordered_positions_match_a_sort(spark):
         for i, d in enumerate(rows, start=1):
             want[d] = i
     assert got == want
+
+
+def test_ordered_positions_keep_every_row_and_column(spark):
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 7 > 0, F.col("id") % 3).alias("g"),
+        F.xxhash64("id").alias("a"),
+        F.rand(5).alias("extra"),
+        "id",
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ordered_positions(df, ["g"], ["a"])
+        want = F.row_number().over(Window.partitionBy("g").orderBy("a"))
+        found = got.withColumn("want", want).agg(F.count("*"), F.sum(F.when(F.col("position") == F.col("want"), 1))).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got.columns == [*df.columns, "position"] and tuple(found) == (400_000, 400_000)

@@ -16,9 +16,11 @@ LOAD_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def load_date_text(c: Column | str) -> Column:
-    """Format a timestamp as load-date text; fractional seconds are dropped."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.date_format(c, LOAD_DATE_FORMAT)
+    """Format a timestamp as load-date text; fractional seconds are dropped.
+
+    ``date_format`` would move times that the session's time zone skips.
+    """
+    return F.substring(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), 1, 19)
 
 
 def load_ts_from_text(c: Column | str) -> Column:

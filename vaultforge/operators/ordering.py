@@ -13,30 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultforge.session import new_run_dir
+from vaultforge.sources.tables import write_parquet
+
 
 def ordered_positions(
     df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "position"
 ) -> DataFrame:
     """Add a 1-based position of each row within its group, in ``order_cols`` order.
 
-    Rows with equal order values get distinct consecutive positions.
+    Rows with equal order values get distinct consecutive positions. The partitioned
+    rows are stored once: range boundaries come from a sample, so computing the
+    partitions a second time could put rows elsewhere.
     """
     keys = [*group_cols, *order_cols]
-    tagged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
+    tagged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
+        {"_pid": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()}
     )
+    path = f"{new_run_dir(df.sparkSession, 'ordered')}/rows"
+    write_parquet(tagged, path, check_inputs=False)  # a new folder
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     blocks = tagged.groupBy("_pid", *group_cols).agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(
-        offsets.select("_pid", *group_cols, "_first", "_offset"), ["_pid", *group_cols]
+    offsets = blocks.select(
+        F.col("_pid").alias("_block"),
+        F.struct(*group_cols).alias("_group"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
-    pos = (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("bigint")
-    return out.withColumn(name, pos).drop("_pid", "_rid", "_first", "_offset")
+    same = (F.col("_pid") == F.col("_block")) & F.struct(*group_cols).eqNullSafe(F.col("_group"))
+    out = tagged.join(offsets, same)
+    return out.select(*df.columns, (F.col("_shift") + F.col("_rid")).cast("bigint").alias(name))

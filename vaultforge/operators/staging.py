@@ -75,7 +75,8 @@ def cleanse(feed: DataFrame) -> DataFrame:
     text of the group.
     """
     typed = feed.where(valid_keys(feed)).select(*[_typed(c) for c in STAGED_COLUMNS])
-    group = [c for c in STAGED_COLUMNS if c != "coordinates"]
+    # The key comes first, so that deduplication needs no other sort.
+    group = [*KEY_TRIPLE, *(c for c in STAGED_COLUMNS if c not in (*KEY_TRIPLE, "coordinates"))]
     merged = (
         typed.repartition(*KEY_TRIPLE)
         .groupBy(*group)

@@ -109,9 +109,14 @@ def create_empty_vault(spark: SparkSession, root: str, model: VaultModel = BEER_
 # ---- jobs over the stored tables -------------------------------------------
 
 
-def vault_load_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH) -> DataFrame:
-    """Load one batch into the stored vault; returns the table sizes after it."""
-    root = new_run_dir(spark, "vault_load_batch")
+def vault_load_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH, root: str | None = None) -> DataFrame:
+    """Load one batch into the stored vault; returns the table sizes after each load.
+
+    The vault grows under ``root`` (default: a new folder), on top of the given tables.
+    With a lasting ``root``, a load that was stopped is finished by running it again, and a
+    batch that is already loaded is refused.
+    """
+    root = root or new_run_dir(spark, "vault_load_batch")
     store = VaultStore(spark, f"{root}/vault", base_dir=tables_dir)
     feed = read_feed(spark, tables_dir)
     ts = load_time(spark, tables_dir, batch_id)
@@ -120,18 +125,26 @@ def vault_load_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAU
     return store.commit_log().select("batch_id", *COUNT_COLUMNS)
 
 
-def vault_backfill_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay every feed batch, in snapshot order, into the stored vault."""
-    root = new_run_dir(spark, "vault_backfill_batches")
+def vault_backfill_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replay every feed batch, in snapshot order, into the stored vault.
+
+    With a lasting ``root`` (default: a new folder), a rerun resumes at the first batch
+    that is not loaded yet.
+    """
+    root = root or new_run_dir(spark, "vault_backfill_batches")
     store = VaultStore(spark, f"{root}/vault", base_dir=tables_dir)
     return load_schedule(
         store, read_feed(spark, tables_dir), batch_schedule(spark, tables_dir), f"{root}/staging"
     )
 
 
-def vault_rebuild_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a new vault from empty tables by loading every feed batch in snapshot order."""
-    root = new_run_dir(spark, "vault_rebuild_from_feed")
+def vault_rebuild_from_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build a new vault from empty tables by loading every feed batch in snapshot order.
+
+    With a lasting ``root`` (default: a new folder), a rerun resumes at the first batch
+    that is not loaded yet.
+    """
+    root = root or new_run_dir(spark, "vault_rebuild_from_feed")
     base = create_empty_vault(spark, root)
     store = VaultStore(spark, f"{root}/vault", base_dir=base)
     return load_schedule(

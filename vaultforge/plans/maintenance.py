@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultforge.functions import hash_key
@@ -127,31 +127,25 @@ def compact_versions(sat: DataFrame, payload: list[str]) -> DataFrame:
     """Merge chains of versions that continue each other with equal source and payload.
 
     Row r continues p when p.valid_to = r.valid_from and both carry the same
-    source and payload (NULLs equal). Chains can only link rows of one
-    (key, source, payload) group, so a chain starts at every row that no row of
-    its group ends at; a running count of starts numbers the chains.
+    source and payload (NULLs equal). The few distinct intervals of each (key,
+    source, payload) group are taken in order; each continues the first chain that
+    ends where it starts, or else starts one. Repeated rows count once.
     """
     group = [HASH_KEY, SOURCE, *payload]
-    rows = sat.distinct()
-    g = F.struct(*[F.col(c) for c in group])
-    ends = (
-        rows.where(F.col(VALID_TO).isNotNull())
-        .select(g.alias("_eg"), F.col(VALID_TO).alias("_at"))
-        .distinct()
-        .withColumn("_continued", F.lit(1))
-    )
-    marked = rows.withColumn("_g", g).join(
-        ends, F.col("_g").eqNullSafe(F.col("_eg")) & (F.col(VALID_FROM) == F.col("_at")), "left"
-    )
-    order = Window.partitionBy(*group).orderBy(VALID_FROM, F.col(VALID_TO).asc_nulls_last())
-    starts = F.sum(F.when(F.col("_continued").isNull(), 1).otherwise(0))
-    chained = marked.withColumn("_chain", starts.over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    is_open = F.count(F.when(F.col(VALID_TO).isNull(), 1)) > 0
-    merged = chained.groupBy(*group, "_chain").agg(
-        F.min(VALID_FROM).alias(VALID_FROM),
-        F.when(is_open, None).otherwise(F.max(VALID_TO)).alias(VALID_TO),
-    )
-    return merged.select(*sat.columns)
+    ends = F.struct(F.col(VALID_FROM).alias("a"), F.isnull(VALID_TO).alias("open"), F.col(VALID_TO).alias("b"))
+    kind = f"array<struct<a:{sat.schema[VALID_FROM].dataType.simpleString()},b:{sat.schema[VALID_TO].dataType.simpleString()}>>"
+
+    def joined(chains: Column, row: Column) -> Column:
+        at = F.array_position(F.transform(chains, lambda c: c["b"]), row["a"])
+        longer = F.transform(
+            chains, lambda c, i: F.struct(c["a"].alias("a"), F.when(i + 1 == at, row["b"]).otherwise(c["b"]).alias("b"))
+        )
+        alone = F.concat(chains, F.array(F.struct(row["a"].alias("a"), row["b"].alias("b"))))
+        return F.when(at > 0, longer).otherwise(alone)
+
+    chains = F.aggregate(F.sort_array(F.collect_set(ends)), F.array().cast(kind), joined)
+    merged = sat.groupBy(*group).agg(chains.alias("_chains")).select(*group, F.explode("_chains").alias("_c"))
+    return merged.select("*", F.col("_c.a").alias(VALID_FROM), F.col("_c.b").alias(VALID_TO)).select(*sat.columns)
 
 
 def compact_satellite_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -200,26 +200,28 @@ def stage_batch_to(spark: SparkSession, feed: DataFrame, staging_root: str, batc
 def stage_all_to(spark: SparkSession, feed: DataFrame, staging_root: str) -> DataFrame:
     """Stage every batch in one pass; each batch's snapshot is its own partition.
 
-    Dynamic partition overwrite replaces exactly the batches present in the feed.
+    Both outputs are replaced whole, so that no quarantined row of an earlier run stays.
     """
     q = quarantine(feed)
-    q.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    q.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "batch_id"
     ).parquet(f"{staging_root}/quarantine")
     staged = dedupe(cleanse(feed))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "batch_id"
     ).parquet(f"{staging_root}/staged")
     return read_staged(spark, staging_root)
 
 
-def stage_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH) -> DataFrame:
-    """Staging job for one batch; writes its staged snapshot and quarantine."""
-    root = new_run_dir(spark, "stage_batch")
+def stage_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH, root: str | None = None) -> DataFrame:
+    """Staging job for one batch; writes its staged snapshot and quarantine under ``root``
+    (default: a new folder). A rerun replaces that batch's output only."""
+    root = root or new_run_dir(spark, "stage_batch")
     return stage_batch_to(spark, read_feed(spark, tables_dir), root, batch_id)
 
 
-def stage_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging job for every batch of the feed in one run."""
-    root = new_run_dir(spark, "stage_all_batches")
+def stage_all_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Staging job for every batch of the feed in one run, written under ``root`` (default:
+    a new folder), where it replaces all that earlier runs staged."""
+    root = root or new_run_dir(spark, "stage_all_batches")
     return stage_all_to(spark, read_feed(spark, tables_dir), root)

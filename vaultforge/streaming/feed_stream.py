@@ -9,6 +9,7 @@ exactly-once results across restarts: nothing is lost and nothing repeated.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.errors import AnalysisException
@@ -75,6 +76,17 @@ def quarantine_stream(spark: SparkSession, landing: str, out_root: str, checkpoi
     return _read_epochs(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
 
 
+def _with_waiting(rows: DataFrame, batches: DataFrame, path: str, epoch: int) -> DataFrame:
+    """The rows and those that waited since the last epoch for their batch to be scheduled.
+
+    Rows whose batch ``batches`` still lacks are stored for the next epoch."""
+    waited = _read_epochs(rows.sparkSession, f"{path}/epoch={epoch - 1}", rows.schema)
+    rows = rows.unionByName(waited)
+    unknown = rows.join(batches.select("batch_id"), "batch_id", "left_anti").select(*rows.columns)
+    write_parquet(unknown, f"{path}/epoch={epoch}", check_inputs=False)
+    return rows
+
+
 HUB_SCHEMA = BEER_VAULT.schema("hub_beer")
 
 
@@ -92,12 +104,14 @@ def hub_append_stream(
     already appended with an earlier or equal date). A batch that landed late but
     holds an earlier snapshot writes the earlier date; the hub's appended rows
     are the earliest candidate per key, so landing order does not change them.
+    Keys of a batch that ``batches`` lacks wait for a micro-batch that knows it.
     """
     snapshots = batches.select("batch_id", F.col("snapshot_at").alias("_at"))
     appended_path = f"{out_root}/hub_beer_appends"
 
     def each(batch: DataFrame, epoch: int) -> None:
         ids = batch.where(valid_keys(batch)).select("batch_id", "id").distinct()
+        ids = _with_waiting(ids, batches, f"{out_root}/unscheduled", epoch)
         dated = ids.join(snapshots, "batch_id").groupBy("id").agg(F.min("_at").alias(VALID_FROM))
         rows = dated.select(
             hash_key("id").alias(HASH_KEY),
@@ -156,7 +170,9 @@ def vault_stream_load(
     grows in landing order even when an older snapshot lands late. Load ids
     come from the stream's checkpoint, the epoch and the batch: a replayed
     epoch skips what it already committed, and a second stream into the same
-    vault never reuses an id.
+    vault never reuses an id. A batch may land in several files: what comes after
+    the first is loaded at the next free time. Rows of a batch that ``batches``
+    lacks wait for a micro-batch that knows it.
     """
     from vaultforge.plans.loading import load_batch
 
@@ -164,7 +180,8 @@ def vault_stream_load(
 
     def each(batch: DataFrame, epoch: int) -> None:
         staged_path = f"{staging_root}/epoch={epoch}"
-        write_parquet(dedupe(cleanse(batch)), staged_path)
+        rows = _with_waiting(batch, batches, f"{staging_root}/unscheduled", epoch)
+        write_parquet(dedupe(cleanse(rows)), staged_path, check_inputs=False)
         staged = spark.read.parquet(staged_path)
         parts = (
             staged.select("batch_id").distinct().join(landed, "batch_id")
@@ -175,7 +192,10 @@ def vault_stream_load(
             if store.is_committed(load_id):
                 continue
             rows = staged.where(F.col("batch_id") == part.batch_id)
-            load_batch(store, rows, load_id, part.landed_at, part.batch_id, close_missing=False)
+            latest, ts = store.latest_timestamp(), part.landed_at
+            if latest is not None and ts <= latest:
+                ts = latest + dt.timedelta(microseconds=1)
+            load_batch(store, rows, load_id, ts, part.batch_id, close_missing=False)
 
     _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
     return store.commit_log().select("load_id", "load_ts", "batch_id", *COUNT_COLUMNS)
