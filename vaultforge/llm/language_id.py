@@ -132,7 +132,7 @@ def _machines(sample: DataFrame, contests: list[tuple[str, str, str]]) -> dict:
     def fit(key, rows: pd.DataFrame) -> pd.DataFrame:
         group, _, second = contests[key[0]]
         labels = (rows["lang"] if group else rows["family"]).to_numpy() == second
-        weights, bias = support_vector_machine(np.stack(rows["values"]).astype(np.float32), labels)
+        weights, bias = support_vector_machine(np.stack(rows["values"]), labels)
         return pd.DataFrame({"contest": [key[0]], "weights": [weights], "bias": [bias]})
 
     found = (
@@ -173,8 +173,8 @@ def train(
     fractions = {r["lang"]: min(1.0, sample_per_language / r["count"]) for r in common}
     vectors = map_texts(
         usable.sampleBy("lang", fractions, seed),
-        [T.StructField("values", T.ArrayType(T.DoubleType()))],
-        lambda texts: [[features(t) for t in texts]],
+        [T.StructField("values", T.ArrayType(T.FloatType()))],
+        lambda texts: [[features(t).astype(np.float32) for t in texts]],
         keep=["lang"],
     )
     vectors = written(vectors, "language-sample")

@@ -27,7 +27,7 @@ from vaultforge.llm.texts import map_texts
 
 SPACE = "▁"  # stands for a space in pieces
 CHUNK = 1 << 16  # characters; longer texts are cut
-REMEMBERED = 400_000  # distinct words whose pieces a task keeps at hand
+REMEMBERED = 100_000  # distinct words whose pieces a task keeps at hand
 RANK_SHIFT = 100.0  # added to ranks, as the commonest pieces differ less than Zipf's law says
 WORDS = re.compile(" *[^ \n]+| +|\n")
 IDS = T.ArrayType(T.IntegerType())
@@ -116,14 +116,16 @@ class Vocabulary:
         """The ids of texts, or of parts that start and end between two pieces. No piece
         reaches over the end of a word or holds a line end, so each distinct word is looked
         at once, by the library's own search for the best segmentation."""
-        words = [WORDS.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list(set().union(*words).difference(known))
-        for word, ids in zip(new, self.library.encode(new)):
-            known[word] = array("i", self.word(word) if SPACE in word else ids).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
+        found, known = [], self.known
+        for text in texts:
+            words = WORDS.findall(text)
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = list(set(words).difference(known))
+            for word, ids in zip(new, self.library.encode(new, num_threads=1)):
+                known[word] = array("i", self.word(word) if SPACE in word else ids).tobytes()
+            found.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+        return found
 
     def transfer(self, text: str, length: int) -> np.ndarray:
         """Best scores through the first ``length`` characters of ``text``: the row says how
