@@ -13,7 +13,7 @@ import math
 import os
 import re
 from array import array
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from vaultforge.llm.texts import map_texts
 
 SPACE = "▁"  # stands for a space in pieces
 CHUNK = 1 << 16  # characters; longer texts are cut
+TOGETHER = 1 << 20  # characters of text that are looked at together
 REMEMBERED = 100_000  # distinct words whose pieces a task keeps at hand
 RANK_SHIFT = 100.0  # added to ranks, as the commonest pieces differ less than Zipf's law says
 WORDS = re.compile(" *[^ \n]+| +|\n")
@@ -116,15 +117,15 @@ class Vocabulary:
         """The ids of texts, or of parts that start and end between two pieces. No piece
         reaches over the end of a word or holds a line end, so each distinct word is looked
         at once, by the library's own search for the best segmentation."""
-        found, known = [], self.known
-        for text in texts:
-            words = WORDS.findall(text)
+        found, known, ends = [], self.known, accumulate(map(len, texts))
+        for _, run in groupby(zip(ends, texts), lambda x: x[0] // TOGETHER):
+            words = [WORDS.findall(text) for _, text in run]
             if len(known) > REMEMBERED:
                 known.clear()
-            new = list(set(words).difference(known))
+            new = list(set().union(*words).difference(known))
             for word, ids in zip(new, self.library.encode(new, num_threads=1)):
                 known[word] = array("i", self.word(word) if SPACE in word else ids).tobytes()
-            found.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+            found += [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
         return found
 
     def transfer(self, text: str, length: int) -> np.ndarray:
