@@ -33,3 +33,11 @@ def test_odd_pages(spark):
     got = texts(found)
     assert (got[1], got[2], got[None], got[3]) == ("", "", "x", "plain < text") and len(got[4]) == 999_999
     assert page_text.extract_text(pages.limit(0)).isEmpty()
+
+
+def test_names_drop_only_what_they_name_in_full(spark):
+    page = """<body class="home has-sidebar"><div id="search" data-kind="nav">Search</div><h2 id="navigation">Finding ways</h2>
+    <section id="related-work"><p>Others</p></section><section id="comments"><p>On comments</p></section>
+    <div title="class=ad">Kept</div><div class="wide Sidebar">Gone</div><div id=footer>Gone</div><ul class='nav'><li>Gone</ul></body>"""
+    found = page_text.extract_text(spark.createDataFrame([(1, "https://a.example/", page)], "page_id long, url string, html string"))
+    assert texts(found) == {1: "Search\n\nFinding ways\n\nOthers\n\nOn comments\n\nKept"}

@@ -33,16 +33,33 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 ASIDE = frozenset(["nav", "footer", "aside", "form", "head", "menu", "dialog"])
-# Words in class and id attributes of what is not part of an article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|"
-    r"subscribe|menu|nav|navbar|navigation|breadcrumbs?|sidebar|comments?|disqus|repl(?:y|ies)|share|sharing|social|"
-    r"related|recommended|footer|masthead|login|signup|search|pagination|pager|toolbar)(?=$|[\s_\"'-])",
-    re.I,
+# Classes and ids of what is not part of an article. Names that articles also use for their own
+# parts, such as "search" or "related", are not among them: the site's template tells those apart.
+ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot adsbygoogle sponsored "
+    "cookie-banner cookie-bar cookie-consent cookie-notice popup newsletter newsletter-signup "
+    "nav navbar navigation nav-menu main-nav main-menu site-nav breadcrumb breadcrumbs pagination pager toolbar "
+    "sidebar masthead site-header footer site-footer share-buttons social-links related-posts "
+    "comment comments comments-area comment-list comment-form disqus_thread".split()
 )
+NEVER_ASIDE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+ANCHORS = frozenset("section p li dt dd".split())  # their ids are often made from headings
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 MIN_PAGES = 10  # different pages of a host from which a template shows
 
 
+def _named_aside(tag: str, attributes: str) -> bool:
+    """Whether a whole class or id of an element says that it is not part of an article."""
+    if tag in NEVER_ASIDE:
+        return False
+    names = ("class",) if tag in ANCHORS else ("class", "id")
+    return any(
+        not ASIDE_NAMES.isdisjoint("".join(values).lower().split())
+        for name, *values in ATTRIBUTE.findall(attributes)
+        if name.lower() in names
+    )
+
+
 class Page:
     """A page's ``blocks`` of text (place, text, whether in an article) outside menus and the
     like, and its ``tags`` with their places."""
@@ -87,7 +104,7 @@ class Page:
         place = f"{place}/{tag}"
         self.tags.append(place)
         if tag not in VOID:
-            aside |= tag in ASIDE or tag == "header" and not article or bool(more and ASIDE_NAMES.search(more))
+            aside |= tag in ASIDE or tag == "header" and not article or bool(more and _named_aside(tag, more))
             self.open.append((tag, place, article or tag in ARTICLE, aside))
 
 
@@ -154,8 +171,8 @@ def extract_text(
     """Add ``text``, the main text of each page, to the columns in ``keep`` (default: all).
 
     Character references are decoded, white space inside a block becomes one space, and two
-    line ends join the blocks. Menus, headers, footers, forms, scripts, adverts, notices and
-    comments are left out. Null and empty pages have an empty text. Pages without a host in
+    line ends join the blocks. Menus, headers, footers, forms, scripts, adverts, cookie
+    notices and comments are left out. Null and empty pages have an empty text. Pages without a host in
     their address belong to no template. Repeated pages count as one when a template is told
     from its pages' content.
     """
