@@ -41,3 +41,15 @@ def test_names_drop_only_what_they_name_in_full(spark):
     <div title="class=ad">Kept</div><div class="wide Sidebar">Gone</div><div id=footer>Gone</div><ul class='nav'><li>Gone</ul></body>"""
     found = page_text.extract_text(spark.createDataFrame([(1, "https://a.example/", page)], "page_id long, url string, html string"))
     assert texts(found) == {1: "Search\n\nFinding ways\n\nOthers\n\nOn comments\n\nKept"}
+
+
+def test_template_of_a_site_with_few_pages(spark):
+    rows = [(i, f"https://made{i % 2}.example/{i}", FRAME.format(title=f"Title {i}", text=f"Text of page {i}")) for i in range(5)]
+    # Versions of one text, and the only page of its site: no template shows.
+    long = "The same long paragraph in both versions of this page"
+    rows += [(i, "https://same.example/", f"<div>Top</div><p>{long}</p><p>Version {i}</p>") for i in (5, 6)]
+    rows += [(7, "https://one.example/", "<div>Top</div><p>Alone</p>")]
+    found = texts(page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert found == {i: f"Title {i}\n\nText of page {i}\n\nSecond & last paragraph Title {i}" for i in range(5)} | {
+        i: f"Top\n\n{long}\n\nVersion {i}" for i in (5, 6)
+    } | {7: "Top\n\nAlone"}

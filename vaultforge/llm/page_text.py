@@ -45,7 +45,7 @@ ASIDE_NAMES = frozenset(
 NEVER_ASIDE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 ANCHORS = frozenset("section p li dt dd".split())  # their ids are often made from headings
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-MIN_PAGES = 10  # different pages of a host from which a template shows
+FEW_PAGES = 10  # a template of fewer different pages must be on all of them
 
 
 def _named_aside(tag: str, attributes: str) -> bool:
@@ -114,7 +114,8 @@ def _number(*parts: str) -> int:
 
 def _tokens(pages: DataFrame) -> DataFrame:
     """For each host and token: on how many pages it is, and a sum that stands for how often
-    it is on each. Kind 0 is a tag, 1 a text block, 2 the content of a page."""
+    it is on each. Kind 0 is a tag, 1 a text block, 2 a text block in an article, 3 the content of
+    a page, 4 its longest text block."""
     names = ["host", "token", "kind", "pages", "vector"]
 
     def run(batches):
@@ -124,11 +125,12 @@ def _tokens(pages: DataFrame) -> DataFrame:
                 hosts, keys = part.column(0).to_pylist(), part.column(1).to_pylist()
                 for host, key, source in zip(hosts, keys, byte_texts(part, "html")):
                     page, own = Page(source.decode()), {}
-                    own[xxhash.xxh64_intdigest(source) >> 1, 2] = 1
-                    for kind, tokens in ((0, page.tags), (1, [f"{p}\n{t}" for p, t, _ in page.blocks])):
-                        for token in tokens:
-                            name = _number(token), kind
-                            own[name] = own.get(name, 0) + 1
+                    own[xxhash.xxh64_intdigest(source) >> 1, 3] = 1
+                    own[_number(max((t for _, t, _ in page.blocks), key=len, default="")), 4] = 1
+                    tokens = [(0, tag) for tag in page.tags] + [(1 + a, f"{p}\n{t}") for p, t, a in page.blocks]
+                    for kind, token in tokens:
+                        name = _number(token), kind
+                        own[name] = own.get(name, 0) + 1
                     for name, n in own.items():
                         sums = counted.setdefault((host, *name), [0, 0])
                         sums[0] += 1
@@ -144,14 +146,27 @@ def _tokens(pages: DataFrame) -> DataFrame:
 
 def template_blocks(pages: DataFrame) -> DataFrame:
     """The text blocks (``token``) of each ``host``'s template, from ``host``, ``key`` (a
-    number for each page) and ``html`` of all its pages."""
+    number for each page) and ``html`` of all its pages.
+
+    Two pages are enough if their longest text blocks differ; otherwise they may be versions
+    of one text, all of which would look like a template. Few pages can share a heading by
+    chance, so what they share inside their articles is not taken for a template.
+    """
     tokens = written(_tokens(pages), "page-tokens")
     hosts = (
-        tokens.filter("kind = 2").groupBy("host").agg(F.count("*").alias("different"), F.sum("pages").alias("all"))
-    ).filter(F.col("different") >= MIN_PAGES)
-    common = tokens.filter("kind < 2").join(hosts, "host").filter("pages * 2 > all")
+        tokens.filter("kind > 2")
+        .groupBy("host")
+        .agg(
+            F.count_if(F.col("kind") == 3).alias("different"),
+            F.count_if(F.col("kind") == 4).alias("texts"),
+            F.sum(F.when(F.col("kind") == 3, F.col("pages"))).alias("all"),
+        )
+        .filter((F.col("texts") > 1) | (F.col("different") >= FEW_PAGES))
+    )
+    shared = F.when(F.col("different") < FEW_PAGES, F.expr("pages = all AND kind < 2")).otherwise(F.expr("pages * 2 > all"))
+    common = tokens.filter("kind < 3").join(hosts, "host").filter(shared)
     classes = common.groupBy("host", "pages", "vector").agg(
-        F.min("kind").alias("kind"), F.collect_list(F.when(F.col("kind") == 1, F.col("token"))).alias("blocks")
+        F.min("kind").alias("kind"), F.collect_list(F.when(F.col("kind") > 0, F.col("token"))).alias("blocks")
     )
     return classes.filter("kind = 0").select("host", F.explode("blocks").alias("token"))
 
@@ -173,8 +188,9 @@ def extract_text(
     Character references are decoded, white space inside a block becomes one space, and two
     line ends join the blocks. Menus, headers, footers, forms, scripts, adverts, cookie
     notices and comments are left out. Null and empty pages have an empty text. Pages without a host in
-    their address belong to no template. Repeated pages count as one when a template is told
-    from its pages' content.
+    their address belong to no template, nor does the only page of a host: without an article
+    element, such a page keeps the text of its frame. Repeated pages count as one when a
+    template is told from its pages' content.
     """
     kept = [c for c in (pages.columns if keep is None else keep) if c != "text"]
     host = F.lower(F.regexp_extract(url, r"^\w+://([^/?#:]+)", 1))
