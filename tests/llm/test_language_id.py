@@ -39,3 +39,15 @@ def test_odd_documents(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language_id.identify(odd_documents, nothing).collect()} == {"und"}
     only_one = language_id.train(odd_documents.filter("lang = 'de'"))
     assert {r.lang_pred for r in language_id.identify(odd_documents, only_one).collect()} == {"und", "de"}
+
+
+def test_every_language_is_learned(spark):
+    draw = random.Random(3)
+    # Made-up languages, each with ten words of its own.
+    own = {f"x{i:02}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(10)] for i in range(60)}
+    rows = [(" ".join(draw.choices(words, k=30)), code) for code, words in own.items() for _ in range(8)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs)
+    assert sorted(c for contests in model.languages.values() for c in contests.classes) == sorted(own)
+    found = language_id.identify(docs, model).collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 0.97 * len(found)

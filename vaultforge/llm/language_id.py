@@ -7,6 +7,8 @@ that have seen only that family.
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,7 +22,7 @@ from vaultforge.llm.texts import map_texts, written
 
 UNDETERMINED = "und"
 
-# Language codes by family. A code that is not listed is a family of its own.
+# Language codes by family. Codes that are not listed are dealt to further families.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -34,10 +36,20 @@ FAMILIES = {
 
 BITS = 12  # sequences are hashed to 2**BITS features
 BLOCK = 1 << 20  # bytes of one text turned into features at a time
+COPIES = 400_000  # sampled texts sent to all machines together
+LEAST_SAMPLE = 50  # texts of each language, however many languages there are
 
 
-def _family(code: str) -> str:
-    return next((name for name, codes in FAMILIES.items() if code in codes), f"only {code}")
+def families(languages: list[str]) -> dict[str, list[str]]:
+    """The given languages by family. Those in no listed family are dealt to about as many
+    families as each of these has members, so that few pairs need a machine."""
+    found: dict[str, list[str]] = {}
+    listed = {code: name for name, codes in FAMILIES.items() for code in codes}
+    others = [code for code in sorted(languages) if code not in listed]
+    dealt = {code: f"other {i % math.ceil(math.sqrt(len(others)))}" for i, code in enumerate(others)}
+    for code in sorted(languages):
+        found.setdefault((listed | dealt)[code], []).append(code)
+    return found
 
 
 def features(text: bytes) -> np.ndarray:
@@ -112,22 +124,17 @@ def support_vector_machine(
     return w[:-1].astype(float), float(w[-1])
 
 
-def _machines(sample: DataFrame, contests: list[tuple[str, str, str]]) -> dict:
+def _machines(sample: DataFrame, contests: list[tuple[str, str, str]], groups: dict[str, list[str]]) -> dict:
     """Train one machine for each (group, first, second), each in a task of its own.
 
     ``sample`` has the columns ``lang``, ``family`` and ``values``. In group ``""`` the
     classes are families, in a family's group its languages."""
-    number = {c: i for i, c in enumerate(contests)}
-
-    def of(column, families):
-        return [
-            F.when(F.col(column) == name, F.lit(i))
-            for (group, a, b), i in number.items()
-            if (group == "") == families
-            for name in (a, b)
-        ]
-
-    roles = of("family", True) + of("lang", False)
+    taken: dict[str, list[int]] = {}  # the contests of each language
+    for i, (group, *names) in enumerate(contests):
+        for name in names:
+            for code in [name] if group else groups[name]:
+                taken.setdefault(code, []).append(i)
+    roles = F.from_json(F.lit(json.dumps(taken)), "map<string,array<int>>")[F.col("lang")]
 
     def fit(key, rows: pd.DataFrame) -> pd.DataFrame:
         group, _, second = contests[key[0]]
@@ -136,7 +143,7 @@ def _machines(sample: DataFrame, contests: list[tuple[str, str, str]]) -> dict:
         return pd.DataFrame({"contest": [key[0]], "weights": [weights], "bias": [bias]})
 
     found = (
-        sample.withColumn("contest", F.explode(F.array_compact(F.array(*roles))))
+        sample.withColumn("contest", F.explode(roles))
         .groupBy("contest")
         .applyInPandas(fit, "contest int, weights array<double>, bias double")
         .collect()
@@ -149,28 +156,23 @@ def train(
     text: str = "text",
     lang: str = "lang",
     sample_per_language: int = 400,
-    max_languages: int = 50,
     seed: int = 7,
 ) -> LanguageModel:
     """Learn from documents with a language code.
 
-    The machines see a random sample of about ``sample_per_language`` whole texts of
-    each of the ``max_languages`` commonest languages; texts without a letter and rows
-    without a code teach nothing. Without any usable row the model knows no language
-    and calls every text undetermined.
+    Every code that occurs is learned. The machines see a random sample of about
+    ``sample_per_language`` whole texts of each language, and fewer where there are more
+    than some sixty languages; texts without a letter and rows without a code teach
+    nothing. Without any usable row the model knows no language and calls every text
+    undetermined.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    common = (
-        labelled.filter(F.col(lang).isNotNull())
-        .groupBy(F.col(lang).alias("lang"))
-        .count()
-        .orderBy(F.desc("count"), "lang")
-        .limit(max_languages)
-        .collect()
-    )
-    fractions = {r["lang"]: min(1.0, sample_per_language / r["count"]) for r in common}
+    counts = labelled.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()
+    # Among n languages, a text goes to about 2 * sqrt(n) machines.
+    most = max(LEAST_SAMPLE, int(COPIES / (2 * max(1, len(counts)) ** 1.5)))
+    fractions = {r["lang"]: min(1.0, min(sample_per_language, most) / r["count"]) for r in counts}
     vectors = map_texts(
         usable.sampleBy("lang", fractions, seed),
         [T.StructField("values", T.ArrayType(T.FloatType()))],
@@ -181,13 +183,11 @@ def train(
     languages = sorted(r[0] for r in vectors.select("lang").distinct().collect())
     if not languages:
         return LanguageModel(None, {})
-    groups: dict[str, list[str]] = {}
-    for code in languages:
-        groups.setdefault(_family(code), []).append(code)
+    groups = families(languages)
     levels = {"": sorted(groups), **groups}
     contests = [(g, *pair) for g, names in levels.items() for pair in combinations(names, 2)]
-    family = F.create_map(*(F.lit(v) for c in languages for v in (c, _family(c))))
-    machines = _machines(vectors.withColumn("family", family[F.col("lang")]), contests) if contests else {}
+    family = F.create_map(*(F.lit(v) for name, codes in groups.items() for c in codes for v in (c, name)))
+    machines = _machines(vectors.withColumn("family", family[F.col("lang")]), contests, groups) if contests else {}
 
     def level(group: str) -> Contests:
         names = levels[group]
