@@ -15,8 +15,14 @@ from vaultforge.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null, or without any letter."""
+    """Drop documents whose text is in no language: null, or without any letter.
+
+    All others stay, whichever language they are in, also if no document has a language
+    code to learn from.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
     return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
