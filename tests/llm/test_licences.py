@@ -37,3 +37,21 @@ def test_finds_the_stated_licences_and_nothing_else(documents, odd_documents):
 def test_no_documents(no_documents):
     found = licences.find_licences(no_documents, licences.train(no_documents))
     assert found.isEmpty()
+
+
+def test_finds_statements_inside_lines_and_short_forms(spark, documents):
+    model = licences.train(documents)
+    lines = {
+        "Foo is a small parser for log files and it is released under the MIT License.": {"mit"},
+        "MIT License": {"mit"},
+        "SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later": {"gpl"},
+        "The code is under the Apache License 2.0, and all of the pictures are under CC BY 4.0.": {"apache", "creative commons"},
+        "Our small tool for towns comes with these words: permission is hereby granted, free of charge, to any person "
+        "obtaining a copy of this software, and we hope that many people will like to work with it every day": {"mit"},
+        "The museum is open on all days of the week, free of charge, to any person who walks in from the street": set(),
+        "Er kam mit Lizenz und Hund": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {(r.doc_id, r.family) for r in licences.find_licences(docs, model).collect()}
+    assert found == {(i, family) for i, families in enumerate(lines.values()) for family in families}
