@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultforge.llm import decontamination, language_id, licences, lm_scoring, page_text, simhash, substring_dedup, subwords, vector_search
+from vaultforge.llm import bpe, decontamination, language_id, licences, lm_scoring, page_text, simhash, substring_dedup, subwords, vector_search
 from vaultforge.sources.tables import read_table
 
 
@@ -53,6 +53,20 @@ def pieces_of_documents(spark: SparkSession, tables_dir: str, model: str | None
     return subwords.decode(encoded, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_ids"), same)
 
 
+def tokens_of_documents(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE token ids and of the text decoded from them.
+
+    ``file`` is a vocabulary in the JSON format of the ``tokenizers`` library."""
+    vocabulary = bpe.load_vocabulary(file or bpe.default_file())
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 rows with the highest integer inner product for every 20th embedding."""
     rows = read_table(spark, tables_dir, "embeddings")
