@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge.functions import load_date_text, load_ts_from_text, ts_literal
-from vaultforge.model import BEER_SOURCE, BEER_VAULT, VALID_TO, VaultModel
+from vaultforge.model import BEER_SOURCE, BEER_VAULT, VALID_FROM, VALID_TO, VaultModel
 from vaultforge.operators import satellites as sat_ops
 from vaultforge.operators.hubs import hub_new_rows, link_new_rows
 from vaultforge.plans.inputs import (
@@ -23,7 +24,7 @@ from vaultforge.plans.inputs import (
     staged_batch,
     vault_tables,
 )
-from vaultforge.plans.staging_jobs import stage_batch_to
+from vaultforge.plans.staging_jobs import read_staged, stage_batch_to
 from vaultforge.session import new_run_dir
 from vaultforge.sources.store import COUNT_COLUMNS, VaultStore
 from vaultforge.sources.tables import read_feed, read_table, write_parquet
@@ -62,10 +63,11 @@ def load_batch(
     for link in model.links:
         steps.append(lambda link=link: store.write_new_rows(
             link.name, load_id, link_new_rows(store.table(link.name), staged, link, t, source)))
+    changed = F.col(VALID_TO).isNotNull() | (F.col(VALID_FROM) == t)  # t is later than all stored times
     for sat in model.satellites:
         steps.append(lambda sat=sat: store.write_satellite(
             sat.name, load_id,
-            sat_ops.load_changes(store.open_rows(sat.name), staged, sat, t, source, keep_empty, close_missing)))
+            sat_ops.load_changes(store.open_rows(sat.name), staged, sat, t, source, keep_empty, close_missing).where(changed)))
     # Each table's load reads only the snapshot and that table, so the six
     # Spark jobs run concurrently; the commit waits for all of them.
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
@@ -98,11 +100,43 @@ def load_schedule(
     return log.select("batch_id", *COUNT_COLUMNS)
 
 
+def load_as_landed(
+    store: VaultStore, feed: DataFrame, arrivals: list[tuple[int, dt.datetime]], staging_root: str
+) -> DataFrame:
+    """Load batches, given with their snapshot times, in the order in which they landed.
+
+    A batch whose snapshot is older than loads already in the vault is fitted in: those loads
+    are undone, and the late batch and then their stored snapshots are loaded again, so that
+    history is the same as if all had landed in time. Undoing costs nothing and loads write only
+    changes, so the work grows with the number of loads since the late snapshot, not with the
+    history. Readers see the vault before or after an arrival, never between, and a rerun after a
+    stop goes on with the first batch that has not arrived. Returns the table sizes after each arrival.
+    """
+    for i, (batch_id, ts) in enumerate(arrivals):
+        if store.has_arrived(batch_id):
+            continue
+        stage_batch_to(store.spark, feed, staging_root, batch_id)
+        later = sorted((at, b) for b, at in arrivals[:i] if at > ts)
+        with store.in_one():
+            if later:
+                store.roll_back(ts, forget_arrivals=False)
+            for at, b in [(ts, batch_id), *later]:
+                load_batch(store, read_staged(store.spark, staging_root, b), b, at, b)
+            store.commit_arrival(batch_id)
+    log = store.arrival_log().where(F.col("batch_id").isin([b for b, _ in arrivals]))
+    return log.select("batch_id", *COUNT_COLUMNS)
+
+
 def create_empty_vault(spark: SparkSession, root: str, model: VaultModel = BEER_VAULT) -> str:
-    """Write the model's tables, empty, under ``<root>/base``; returns that folder."""
+    """Create the model's tables, empty, under ``<root>/base``; returns that folder.
+
+    A table that exists there already is left as it is."""
     base = f"{root}/base"
     for t in model.tables:
-        write_parquet(spark.createDataFrame([], model.schema(t)).coalesce(1), f"{base}/{t}.parquet")
+        try:
+            read_table(spark, base, t)
+        except AnalysisException:
+            write_parquet(spark.createDataFrame([], model.schema(t)).coalesce(1), f"{base}/{t}.parquet")
     return base
 
 
@@ -110,7 +144,7 @@ def create_empty_vault(spark: SparkSession, root: str, model: VaultModel = BEER_
 
 
 def vault_load_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_BATCH, root: str | None = None) -> DataFrame:
-    """Load one batch into the stored vault; returns the table sizes after each load.
+    """Load one batch into the stored vault; returns the table sizes after it.
 
     The vault grows under ``root`` (default: a new folder), on top of the given tables.
     With a lasting ``root``, a load that was stopped is finished by running it again, and a
@@ -122,7 +156,7 @@ def vault_load_batch(spark: SparkSession, tables_dir: str, batch_id: int = DEFAU
     ts = load_time(spark, tables_dir, batch_id)
     staged = stage_batch_to(spark, feed, f"{root}/staging", batch_id)
     load_batch(store, staged, batch_id, ts, batch_id)
-    return store.commit_log().select("batch_id", *COUNT_COLUMNS)
+    return store.commit_log().where(F.col("load_id") == batch_id).select("batch_id", *COUNT_COLUMNS)
 
 
 def vault_backfill_batches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -138,6 +172,19 @@ def vault_backfill_batches(spark: SparkSession, tables_dir: str, root: str | Non
     )
 
 
+def vault_load_as_landed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load every feed batch as it landed; older snapshots that land late are fitted into the history.
+
+    With a lasting ``root`` (default: a new folder), a rerun resumes at the first batch
+    that has not arrived yet.
+    """
+    root = root or new_run_dir(spark, "vault_load_as_landed")
+    store = VaultStore(spark, f"{root}/vault", base_dir=tables_dir)
+    landed = read_table(spark, tables_dir, "load_batches").orderBy("landed_at", "batch_id")
+    arrivals = [(r.batch_id, r.snapshot_at) for r in landed.select("batch_id", "snapshot_at").collect()]
+    return load_as_landed(store, read_feed(spark, tables_dir), arrivals, f"{root}/staging")
+
+
 def vault_rebuild_from_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build a new vault from empty tables by loading every feed batch in snapshot order.
 
@@ -156,44 +203,39 @@ def _batch_inputs(spark, tables_dir, batch_id=DEFAULT_BATCH):
     return staged_batch(spark, tables_dir, batch_id), ts_literal(load_time(spark, tables_dir, batch_id))
 
 
-def _append_step(spark, tables_dir: str, table: str, rows_of) -> DataFrame:
-    """Compute a hub or link's new rows, append them in a store over the given
+def _append_step(spark, tables_dir: str, table: str, root: str | None, rows_of) -> DataFrame:
+    """Compute a hub or link's new rows in batch 1, append them to the stored vault over the given
     tables, and return what was appended."""
-    root = new_run_dir(spark, f"{table}_load")
+    root = root or new_run_dir(spark, f"{table}_load")
     store = VaultStore(spark, f"{root}/vault", base_dir=tables_dir)
-    staged, ts = _batch_inputs(spark, tables_dir)
-    store.write_new_rows(table, DEFAULT_BATCH, rows_of(store.table(table), staged, ts))
-    schema = BEER_VAULT.schema(table)
-    return spark.read.schema(schema).parquet(f"{store.root}/{table}/load={DEFAULT_BATCH}")
+    staged, ts = staged_batch(spark, tables_dir, DEFAULT_BATCH), load_time(spark, tables_dir, DEFAULT_BATCH)
+    return store.append(table, DEFAULT_BATCH, ts, rows_of(store.table(table), staged, ts_literal(ts)))
+
 
+def hub_beer_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Beer keys of batch 1 that the beer hub lacks, appended to it.
 
-def hub_beer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Beer keys of batch 1 that the beer hub lacks, appended to it."""
+    With a lasting ``root`` (default: a new folder), loading the batch again appends nothing."""
     spec = BEER_VAULT.hub("hub_beer")
     return _append_step(
-        spark, tables_dir, "hub_beer", lambda hub, st, ts: hub_new_rows(hub, st, spec, ts, BEER_SOURCE)
+        spark, tables_dir, "hub_beer", root, lambda hub, st, ts: hub_new_rows(hub, st, spec, ts, BEER_SOURCE)
     )
 
 
-def hub_brewery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Brewery keys of batch 1 that the brewery hub lacks, tested on the brewery's own hash."""
+def hub_brewery_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Brewery keys of batch 1 that the brewery hub lacks, tested on the brewery's own hash and
+    appended to it, as in ``hub_beer_load``."""
     spec = BEER_VAULT.hub("hub_brewery")
     return _append_step(
-        spark,
-        tables_dir,
-        "hub_brewery",
-        lambda hub, st, ts: hub_new_rows(hub, st, spec, ts, BEER_SOURCE),
+        spark, tables_dir, "hub_brewery", root, lambda hub, st, ts: hub_new_rows(hub, st, spec, ts, BEER_SOURCE)
     )
 
 
-def link_brewery_beer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Brewery-beer pairs of batch 1 that the link lacks, appended to it."""
+def link_brewery_beer_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Brewery-beer pairs of batch 1 that the link lacks, appended to it, as in ``hub_beer_load``."""
     spec = BEER_VAULT.link("link_brewery_beer")
     return _append_step(
-        spark,
-        tables_dir,
-        "link_brewery_beer",
-        lambda link, st, ts: link_new_rows(link, st, spec, ts, BEER_SOURCE),
+        spark, tables_dir, "link_brewery_beer", root, lambda link, st, ts: link_new_rows(link, st, spec, ts, BEER_SOURCE)
     )
 
 

@@ -131,7 +131,7 @@ FROM sat_beer s
     "current_view": _view("{t}.valid_to IS NULL", "true"),
     "as_of_view": _view(_VALID_AT, "{t}.valid_from <= " + _AT),
     "sat_current": "SELECT * FROM sat_beer WHERE valid_to IS NULL",
-    "beer_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_beer WHERE hash_key = md5('42')",
+    "beer_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_beer WHERE hash_key = md5('6')",
     "brewery_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_brewery WHERE hash_key = md5('1')",
     "find_beer_by_name": """
 SELECT s.hash_key, h.id AS beer_id, s.valid_from, s.valid_to, s.name, s.style
@@ -141,7 +141,7 @@ FROM sat_beer s LEFT JOIN hub_beer h ON h.hash_key = s.hash_key WHERE s.name = '
 SELECT (SELECT min(id) FROM hub_brewery hb WHERE hb.hash_key = l.brewery_hash_key) AS brewery_id,
        e.hash_key AS link_hash_key, e.valid_from, e.valid_to, e.valid_to IS NULL AS is_current
 FROM satl_brewery_beer e
-JOIN (SELECT DISTINCT hash_key, brewery_hash_key FROM link_brewery_beer WHERE beer_hash_key = md5('42')) l
+JOIN (SELECT DISTINCT hash_key, brewery_hash_key FROM link_brewery_beer WHERE beer_hash_key = md5('6')) l
   ON l.hash_key = e.hash_key
 """,
     "bridge_current_brewery_beer": """

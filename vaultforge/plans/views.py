@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultforge.functions import hash_key, ts_literal
 from vaultforge.model import HASH_KEY, VALID_FROM, VALID_TO
+from vaultforge.operators.intervals import islands
 from vaultforge.plans.inputs import load_times, vault_tables
 
 VIEW_COLUMNS = ("brewery_id", "brewer", "city", "beer_id", "name", "style")
@@ -24,7 +25,7 @@ VIEW_COLUMNS = ("brewery_id", "brewer", "city", "beer_id", "name", "style")
 # Default past time for the as-of view.
 DEFAULT_AS_OF = dt.datetime(2023, 5, 15)
 # Default keys and name for single-entity lookups.
-DEFAULT_BEER_ID = "42"
+DEFAULT_BEER_ID = "6"
 DEFAULT_BREWERY_ID = "1"
 DEFAULT_BEER_NAME = "hazy otter ipa"
 
@@ -81,6 +82,46 @@ def current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_view(vault_tables(spark, tables_dir))
 
 
+def state_history(vault: dict[str, DataFrame]) -> DataFrame:
+    """Every state of each brewery-beer pair in the current view, with the periods in which it held.
+
+    A beer's, a brewery's and a pair's own periods are merged first, over the columns shown, so
+    versions that differ in other columns neither add rows nor split periods. Then the periods of
+    a pair are cut with those of its beer and its brewery, and what touches is merged again.
+    """
+    known = {t: df.select(HASH_KEY, F.col(VALID_FROM).alias("_known"), *more).distinct() for t, df, more in (
+        ("link", vault["link_brewery_beer"], ("brewery_hash_key", "beer_hash_key")),
+        ("beer", vault["hub_beer"], ("id",)),
+        ("brewery", vault["hub_brewery"], ("id",)),
+    )}
+
+    def periods(parent: str, sat: str, *columns: str) -> DataFrame:
+        """When each key was known and had these values."""
+        rows = known[parent].join(vault[sat].select(HASH_KEY, VALID_FROM, VALID_TO, *columns), HASH_KEY)
+        rows = rows.where(F.col("_known").isNotNull() & F.col(VALID_FROM).isNotNull())
+        rows = rows.withColumn(VALID_FROM, F.greatest(VALID_FROM, "_known")).drop("_known")
+        return islands(rows, [c for c in rows.columns if c not in (VALID_FROM, VALID_TO)])
+
+    def cut(pairs: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        """Join on a key where the periods overlap, and keep the overlap."""
+        others = others.withColumnsRenamed({HASH_KEY: key, "start": "_start", "end": "_end"})
+        begins, ends = F.greatest("start", "_start"), F.least("end", "_end")  # least skips nulls
+        rows = pairs.join(others, key).withColumns({"start": begins, "end": ends}).drop("_start", "_end", key)
+        return rows.where(F.col("end").isNull() | (F.col("start") < F.col("end")))
+
+    pairs = periods("link", "satl_brewery_beer").drop(HASH_KEY)
+    beers = periods("beer", "sat_beer", "name", "style").withColumnRenamed("id", "beer_id")
+    breweries = periods("brewery", "sat_brewery", "brewer", "city").withColumnRenamed("id", "brewery_id")
+    states = cut(cut(pairs, beers, "beer_hash_key"), breweries, "brewery_hash_key")
+    states = states.withColumnsRenamed({"start": VALID_FROM, "end": VALID_TO})
+    return islands(states, list(VIEW_COLUMNS)).withColumnsRenamed({"start": VALID_FROM, "end": VALID_TO})
+
+
+def current_view_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that a brewery-beer pair has had in the vault, with its periods."""
+    return state_history(vault_tables(spark, tables_dir))
+
+
 def current_view_sample(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the current view, for a quick look."""
     return current_view(spark, tables_dir).limit(n)
