@@ -29,7 +29,7 @@ def test_equals_comparing_everything(spark):
     found = decontamination.find_items(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
-    got = {(r.doc_id, x.item_id, x.edits) for r in found.collect() for x in r.leaks}
+    got = {(r.doc_id, x.item_id, x.edits) for r in found.collect() for x in r.leaks if not x.short}
     line = lambda t: " ".join((t or "").lower().split())
     want = set()
     for name, text in docs:
@@ -48,3 +48,13 @@ def test_odd_documents(spark, odd_documents, no_documents, monkeypatch):
     assert not any(r.leaks for r in decontamination.find_items(odd_documents, items.limit(0)).collect())
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)  # several blocks of items
     assert [r.doc_id for r in decontamination.find_items(odd_documents, items).collect() if r.leaks] == [4]
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "What is 17 times 23?"), (2, "cat"), (3, "(a) b")]
+    docs = [(1, "Q:  what is\n17 TIMES 23? A"), (2, "what is 17 times 24?"), (3, "concatenate"), (4, "the cat"), (5, "cat"), (6, "(a) bc (a) b"), (7, "x(a) b.")]
+    found = decontamination.find_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    got = {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks if x.short and x.edits == 0}
+    assert got == {(1, 1), (4, 2), (5, 2), (6, 3), (7, 3)}

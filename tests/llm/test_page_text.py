@@ -53,3 +53,18 @@ def test_template_of_a_site_with_few_pages(spark):
     assert found == {i: f"Title {i}\n\nText of page {i}\n\nSecond & last paragraph Title {i}" for i in range(5)} | {
         i: f"Top\n\n{long}\n\nVersion {i}" for i in (5, 6)
     } | {7: "Top\n\nAlone"}
+
+
+def test_articles_stay_whole_on_sites_of_any_size(spark):
+    """Headings that all articles of a site share are not its template."""
+    page = "<div>Top</div><article><h1>Title {0}</h1><h2>Summary</h2><p>Text {0}</p><h2>References</h2><p>Ref {0}</p></article><div>All rights reserved</div>"
+    rows = [(100 * n + i, f"https://made{n}.example/{i}", page.format(i)) for n in (1, 2, 9, 10, 11, 40) for i in range(n)]
+    found = texts(page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert found == {p: f"Title {p % 100}\n\nSummary\n\nText {p % 100}\n\nReferences\n\nRef {p % 100}" for p, *_ in rows}
+
+
+def test_adverts_in_a_line_and_teasers():
+    page = '<article><p>One <span class="ad">Buy <span>now</span> or <b>never</b></span> two <i class="nav">menu</i>three</p></article>'
+    assert page_text.main_text(page, set()) == "One two three"
+    teaser = "<article><p>Read this too</p></article><div><p>A much longer text</p><p>of two paragraphs</p></div>"
+    assert page_text.main_text(teaser, set()) == "Read this too\n\nA much longer text\n\nof two paragraphs"

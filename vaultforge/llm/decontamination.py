@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vaultforge.llm.texts import map_texts
 
 BLOCK_BYTES = 1 << 20  # benchmark text that each task holds at once
+MIN_CHARS = 25  # shorter items must occur unchanged
 
 
 def normal(text: bytes) -> str:
@@ -48,14 +49,19 @@ def edits(pattern: str, text: str, enough: int = 0) -> int:
     return best
 
 
+def whole_words(line: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of a text."""
+    return not any(0 < i < len(line) and line[i - 1].isalnum() and line[i].isalnum() for i in (start, end))
+
+
 class Items:
     """Benchmark items ready for search, each with its budget of edits."""
 
-    def __init__(self, items: list[tuple], error_rate: float):
-        self.given, self.error_rate = items, error_rate
+    def __init__(self, items: list[tuple], error_rate: float, min_chars: int):
+        self.given, self.error_rate, self.min_chars = items, error_rate, min_chars
         pieces: dict[str, list] = {}
         for number, (_, text) in enumerate(items):
-            count = int(len(text) * error_rate) + 1
+            count = 1 if len(text) < min_chars else int(len(text) * error_rate) + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             for start, end in zip(cuts, islice(cuts, 1, None)):
                 pieces.setdefault(text[start:end], []).append((number, end))
@@ -65,18 +71,22 @@ class Items:
         self.automaton.make_automaton()
 
     def __reduce__(self):  # tasks build the automaton themselves
-        return Items, (self.given, self.error_rate)
+        return Items, (self.given, self.error_rate, self.min_chars)
 
     def found(self, text: bytes | None) -> list[tuple]:
-        """The items that a text holds, each with its fewest edits."""
+        """The items that a text holds, each with its fewest edits and whether it is short."""
         if not text or not self.given:
             return []
         line = normal(text)
         starts: dict[int, set[int]] = {}
+        short: set[int] = set()
         for end, places in self.automaton.iter(line):
             for number, part in places:
-                starts.setdefault(number, set()).add(end + 1 - part)
-        result = []
+                if len(self.given[number][1]) >= self.min_chars:
+                    starts.setdefault(number, set()).add(end + 1 - part)
+                elif number not in short and whole_words(line, end + 1 - part, end + 1):
+                    short.add(number)
+        result = [(self.given[number][0], 0, True) for number in sorted(short)]
         for number, begins in sorted(starts.items()):
             name, item = self.given[number]
             budget = int(len(item) * self.error_rate)
@@ -93,7 +103,7 @@ class Items:
                 if not best:
                     break
             if best <= budget:
-                result.append((name, best))
+                result.append((name, best, False))
         return result
 
 
@@ -104,37 +114,42 @@ def find_items(
     item_id: str = "item_id",
     item_text: str = "text",
     error_rate: float = 0.05,
-    min_chars: int = 25,
+    min_chars: int = MIN_CHARS,
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Add ``leaks``: the benchmark items that each document holds, with their edits.
 
     Case and white space do not count. An item is found if it takes at most ``error_rate``
-    edits for each of its characters. Items with fewer than ``min_chars`` characters are in
-    many texts by chance and are not looked for, nor are null ones. Null and empty texts
-    hold nothing. Items with the same id are reported apart.
+    edits for each of its characters. Items with fewer than ``min_chars`` characters must occur
+    unchanged and as whole words; they are marked as ``short``, since many texts hold such
+    items by chance. Null and empty items are not looked for, and null and empty texts hold
+    nothing. Items with the same id are reported apart.
 
     The benchmark is read in blocks of bounded size, each of which searches all documents,
     so that tasks never hold more than one block.
     """
     line = F.trim(F.regexp_replace(item_text, r"[\x20\x09-\x0D]+", " "))
-    items = benchmark.filter(F.char_length(line) >= min_chars).select(
+    items = benchmark.filter(line != "").select(
         F.col(item_id).alias("id"), F.encode(item_text, "utf-8").alias("text")
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     kind = T.StructType(
-        [T.StructField("item_id", benchmark.schema[item_id].dataType), T.StructField("edits", T.IntegerType())]
+        [
+            T.StructField("item_id", benchmark.schema[item_id].dataType),
+            T.StructField("edits", T.IntegerType()),
+            T.StructField("short", T.BooleanType()),
+        ]
     )
     names = docs.columns if keep is None else [*keep, text]
     found = docs.select(*dict.fromkeys(n for n in names if n != "leaks"))
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        known = Items(sorted(((r["id"], normal(bytes(r["text"]))) for r in rows), key=repr), error_rate)
+        known = Items(sorted(((r["id"], normal(bytes(r["text"]))) for r in rows), key=repr), error_rate, min_chars)
         field = T.StructField(f"__{block}", T.ArrayType(kind))
 
         def search(texts, known=known):
-            return [[[{"item_id": i, "edits": n} for i, n in known.found(t)] for t in texts]]
+            return [[[{"item_id": i, "edits": n, "short": s} for i, n, s in known.found(t)] for t in texts]]
 
         found = map_texts(found, [field], search, text)
     parts = [f"__{block}" for block in range(blocks)]

@@ -169,7 +169,7 @@ def train(
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = labelled.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()
+    counts = usable.groupBy("lang").count().collect()
     # Among n languages, a text goes to about 2 * sqrt(n) machines.
     most = max(LEAST_SAMPLE, int(COPIES / (2 * max(1, len(counts)) ** 1.5)))
     fractions = {r["lang"]: min(1.0, min(sample_per_language, most) / r["count"]) for r in counts}

@@ -2,9 +2,10 @@
 
 Pages of one host share a template. Its tokens are tags and constant text blocks, each with
 its place in the page. Tokens that occur equally often on every page form an equivalence
-class; a class that holds a tag and covers most of the host's pages is part of the template,
-nested in the classes around it by its place. The constant blocks of such classes belong to
-the template, what is left are its slots, and the slots of the article make up the text.
+class; a class that holds a tag and covers nearly all of the host's pages is part of the
+template, nested in the classes around it by its place. The constant blocks of such classes
+belong to the template, what is left are its slots, and the slots of the article make up the
+text. Nothing inside an article is ever taken for the template.
 """
 
 from __future__ import annotations
@@ -45,7 +46,10 @@ ASIDE_NAMES = frozenset(
 NEVER_ASIDE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 ANCHORS = frozenset("section p li dt dd".split())  # their ids are often made from headings
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-FEW_PAGES = 10  # a template of fewer different pages must be on all of them
+# Share of a host's pages that a template covers: all of up to ten pages.
+COVERED = 0.9
+# Elements that hold an article or a part of the frame as a whole.
+CONTAINERS = frozenset("html body main article section div td".split())
 
 
 def _named_aside(tag: str, attributes: str) -> bool:
@@ -61,35 +65,43 @@ def _named_aside(tag: str, attributes: str) -> bool:
 
 
 class Page:
-    """A page's ``blocks`` of text (place, text, whether in an article) outside menus and the
-    like, and its ``tags`` with their places."""
+    """A page's ``blocks`` of text (place, text, whether in an article, number of the innermost
+    container) outside menus and the like, and its ``tags`` with their places."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, str, bool]] = []
+        self.blocks: list[tuple[str, str, bool, int]] = []
         self.tags: list[str] = []
         self.line: list[str] = []
-        # Open blocks: tag, place, inside an article, outside of it all.
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        # Open blocks: tag, place, inside an article, outside of it all, container.
+        self.open: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
+        # An advert inside a line: its tag, and how many of these are open.
+        self.advert, self.depth = "", 0
         end = 0
         for found in MARKUP.finditer(source):
-            self.line.append(source[end : found.start()])
+            if not self.depth:
+                self.line.append(source[end : found.start()])
             end = found.end()
             if tag := found["tag"]:
                 self._tag(tag.lower(), bool(found["close"]), found["more"])
-        self.line.append(source[end:])
+        if not self.depth:
+            self.line.append(source[end:])
         self._end_block()
 
     def _end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.line)).split())
-        self.line = []
-        _, place, article, aside = self.open[-1]
+        self.line, self.depth = [], 0
+        _, place, article, aside, container = self.open[-1]
         if text and not aside:
-            self.blocks.append((place, text, article))
+            self.blocks.append((place, text, article, container))
 
     def _tag(self, tag: str, closes: bool, more: str) -> None:
         if tag in INLINE:
             if tag == "br":
                 self.line.append(" ")
+            elif self.depth:
+                self.depth += (tag == self.advert) * (-1 if closes else 1)
+            elif more and not closes and tag not in VOID and _named_aside(tag, more):
+                self.advert, self.depth = tag, 1
             return
         self._end_block()
         if closes:
@@ -100,12 +112,13 @@ class Page:
             return
         if self.open[-1][0] == "p" or tag in ("li", "td", "tr", "dt", "dd", "option") and self.open[-1][0] == tag:
             self.open.pop()  # its end tag was left out
-        _, place, article, aside = self.open[-1]
+        _, place, article, aside, container = self.open[-1]
         place = f"{place}/{tag}"
         self.tags.append(place)
         if tag not in VOID:
             aside |= tag in ASIDE or tag == "header" and not article or bool(more and _named_aside(tag, more))
-            self.open.append((tag, place, article or tag in ARTICLE, aside))
+            container = len(self.tags) if tag in CONTAINERS else container
+            self.open.append((tag, place, article or tag in ARTICLE, aside, container))
 
 
 def _number(*parts: str) -> int:
@@ -126,8 +139,8 @@ def _tokens(pages: DataFrame) -> DataFrame:
                 for host, key, source in zip(hosts, keys, byte_texts(part, "html")):
                     page, own = Page(source.decode()), {}
                     own[xxhash.xxh64_intdigest(source) >> 1, 3] = 1
-                    own[_number(max((t for _, t, _ in page.blocks), key=len, default="")), 4] = 1
-                    tokens = [(0, tag) for tag in page.tags] + [(1 + a, f"{p}\n{t}") for p, t, a in page.blocks]
+                    own[_number(max((t for _, t, *_ in page.blocks), key=len, default="")), 4] = 1
+                    tokens = [(0, tag) for tag in page.tags] + [(1 + a, f"{p}\n{t}") for p, t, a, _ in page.blocks]
                     for kind, token in tokens:
                         name = _number(token), kind
                         own[name] = own.get(name, 0) + 1
@@ -149,22 +162,19 @@ def template_blocks(pages: DataFrame) -> DataFrame:
     number for each page) and ``html`` of all its pages.
 
     Two pages are enough if their longest text blocks differ; otherwise they may be versions
-    of one text, all of which would look like a template. Few pages can share a heading by
-    chance, so what they share inside their articles is not taken for a template.
+    of one text, all of which would look like a template.
     """
     tokens = written(_tokens(pages), "page-tokens")
     hosts = (
         tokens.filter("kind > 2")
         .groupBy("host")
         .agg(
-            F.count_if(F.col("kind") == 3).alias("different"),
             F.count_if(F.col("kind") == 4).alias("texts"),
             F.sum(F.when(F.col("kind") == 3, F.col("pages"))).alias("all"),
         )
-        .filter((F.col("texts") > 1) | (F.col("different") >= FEW_PAGES))
+        .filter("texts > 1")
     )
-    shared = F.when(F.col("different") < FEW_PAGES, F.expr("pages = all AND kind < 2")).otherwise(F.expr("pages * 2 > all"))
-    common = tokens.filter("kind < 3").join(hosts, "host").filter(shared)
+    common = tokens.filter("kind < 2").join(hosts, "host").filter(F.col("pages") > F.col("all") * COVERED)
     classes = common.groupBy("host", "pages", "vector").agg(
         F.min("kind").alias("kind"), F.collect_list(F.when(F.col("kind") > 0, F.col("token"))).alias("blocks")
     )
@@ -172,12 +182,19 @@ def template_blocks(pages: DataFrame) -> DataFrame:
 
 
 def main_text(source: str, template: set[int]) -> str:
-    """The text blocks of a page's article, or of all its slots if it has no article."""
-    blocks = Page(source).blocks
-    if template:
-        blocks = [b for b in blocks if _number(f"{b[0]}\n{b[1]}") not in template]
-    article = [text for _, text, inside in blocks if inside]
-    return "\n\n".join(article or [text for _, text, _ in blocks])
+    """The text blocks of a page's article, or of all its slots if it has no article.
+
+    An article element with less text than some other container is a teaser beside the real
+    text, so then all slots count."""
+    slots = [b for b in Page(source).blocks if b[2] or not template or _number(f"{b[0]}\n{b[1]}") not in template]
+    article = [text for _, text, inside, _ in slots if inside]
+    others: dict[int, int] = {}
+    for _, text, inside, container in slots:
+        if not inside:
+            others[container] = others.get(container, 0) + len(text)
+    if sum(map(len, article)) < max(others.values(), default=0):
+        article = []
+    return "\n\n".join(article or [text for _, text, *_ in slots])
 
 
 def extract_text(
