@@ -36,6 +36,9 @@ def test_keys_of_an_unscheduled_batch_wait(spark, sf0001, batches):
 
     land(spark, sf0001, 2, f"{root}/landing")
     assert append(batches.where("batch_id = 1"), "late").isEmpty()
+    # Scheduled, with no new file.
+    first = rows(append(batches.where("batch_id = 2"), "late"))
+    assert first and first == rows(append(batches.where("batch_id = 2"), "known"))
     land(spark, sf0001, 1, f"{root}/landing")
     assert rows(append(batches, "late")) == rows(append(batches, "known"))
 
@@ -52,3 +55,40 @@ def test_a_batch_may_land_in_several_files(spark, sf0001, batches):
         assert log.count() == files
         tables.append(rows(store.table("link_brewery_beer").select("hash_key")))
     assert tables[0] == tables[1]
+
+
+def test_waiting_rows_are_loaded_once_their_batch_is_scheduled(spark, sf0001, batches):
+    root = new_run_dir(spark, "released")
+
+    def load(known, name="vault"):
+        store = VaultStore(spark, f"{root}/{name}", base_dir=sf0001)
+        log = feed_stream.vault_stream_load(
+            spark, f"{root}/landing/*/*.parquet", known, store, f"{root}/{name}-checkpoint", f"{root}/{name}-staging"
+        )
+        return [r.batch_id for r in log.orderBy("load_ts").collect()], {t: rows(df) for t, df in store.tables().items()}
+
+    land(spark, sf0001, 1, f"{root}/landing")
+    assert load(batches.where("batch_id = 2"))[0] == []
+    done, tables = load(batches)
+    assert done == [1] and load(batches) == (done, tables) == load(batches, "known")
+    land(spark, sf0001, 2, f"{root}/landing")
+    assert load(batches)[0] == [1, 2]
+
+
+def test_link_periods_open_at_the_earliest_snapshot(spark, sf0001, batches):
+    from vaultforge.functions import hash_key
+    from vaultforge.operators.staging import valid_keys
+
+    root = new_run_dir(spark, "periods")
+    satl = read_table(spark, sf0001, "satl_brewery_beer")
+    for batch_id in (3, 1, 2):  # landed in another order than taken
+        land(spark, sf0001, batch_id, f"{root}/landing", files=2)
+        args = (f"{root}/landing/*/*.parquet", batches, satl, f"{root}/out", f"{root}/checkpoint")
+        found = feed_stream.effectivity_open_stream(spark, *args)
+    feed = read_feed(spark, sf0001).where("batch_id <= 3")
+    open_now = {r.hash_key for r in satl.where("valid_to IS NULL").collect()}
+    want = {}
+    for r in feed.where(valid_keys(feed)).join(batches, "batch_id").select(hash_key("brewery_id", "id").alias("h"), "snapshot_at").collect():
+        if r.h not in open_now:
+            want[r.h] = min(r.snapshot_at, want.get(r.h, r.snapshot_at))
+    assert want and rows(found) == Counter((h, t, None, "beer_database") for h, t in want.items())

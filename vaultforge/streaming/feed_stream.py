@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultforge.functions import hash_key, parse_whole
-from vaultforge.model import BEER_SOURCE, BEER_VAULT, HASH_KEY, SOURCE, VALID_FROM
+from vaultforge.model import BEER_SOURCE, BEER_VAULT, HASH_KEY, SOURCE, VALID_FROM, VALID_TO
 from vaultforge.operators.staging import cleanse, dedupe, quarantine, valid_keys
 from vaultforge.sources.store import COUNT_COLUMNS, VaultStore
 from vaultforge.sources.tables import FEED_SCHEMA, write_parquet
@@ -76,75 +77,114 @@ def quarantine_stream(spark: SparkSession, landing: str, out_root: str, checkpoi
     return _read_epochs(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
 
 
-def _with_waiting(rows: DataFrame, batches: DataFrame, path: str, epoch: int) -> DataFrame:
+def _with_waiting(
+    rows: DataFrame, batches: DataFrame, path: str, epoch: int, released: Callable[[int], bool] | None = None
+) -> DataFrame:
     """The rows and those that waited since the last epoch for their batch to be scheduled.
 
-    Rows whose batch ``batches`` still lacks are stored for the next epoch."""
+    Rows whose batch ``batches`` still lacks are stored for the next epoch. ``released`` tells
+    whether the waiting rows of a batch were taken up already."""
     waited = _read_epochs(rows.sparkSession, f"{path}/epoch={epoch - 1}", rows.schema)
+    if released:
+        gone = [r.batch_id for r in waited.select("batch_id").distinct().collect() if released(r.batch_id)]
+        waited = waited.where(~F.col("batch_id").isin(gone))
     rows = rows.unionByName(waited)
     unknown = rows.join(batches.select("batch_id"), "batch_id", "left_anti").select(*rows.columns)
     write_parquet(unknown, f"{path}/epoch={epoch}", check_inputs=False)
     return rows
 
 
-HUB_SCHEMA = BEER_VAULT.schema("hub_beer")
-
-
-def hub_append_stream(
+def _append_stream(
     spark: SparkSession,
     landing: str,
     batches: DataFrame,
-    hub: DataFrame,
+    table: str,
+    keys: list[str],
+    known: DataFrame,
+    columns: dict[str, Column],
     out_root: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Append beer keys the hub lacks, dated by the earliest snapshot holding them.
+    """Append a row to ``table`` for each key that ``known`` lacks, dated by the earliest snapshot
+    holding it.
 
-    Each micro-batch writes candidate rows (keys new to the given hub and not
-    already appended with an earlier or equal date). A batch that landed late but
-    holds an earlier snapshot writes the earlier date; the hub's appended rows
+    Each micro-batch writes candidate rows (keys not in ``known`` and not already
+    appended with an earlier or equal date). A batch that landed late but
+    holds an earlier snapshot writes the earlier date; the appended rows
     are the earliest candidate per key, so landing order does not change them.
-    Keys of a batch that ``batches`` lacks wait for a micro-batch that knows it.
+    Keys of a batch that ``batches`` lacks wait until a run knows it, whether or not
+    more files have landed by then.
     """
-    snapshots = batches.select("batch_id", F.col("snapshot_at").alias("_at"))
-    appended_path = f"{out_root}/hub_beer_appends"
+    snapshots = batches.select("batch_id", F.col("snapshot_at").cast("timestamp_ntz").alias("_at"))
+    schema = BEER_VAULT.schema(table)
+    appended, waiting, released = (f"{out_root}/{table}_{name}" for name in ("appends", "unscheduled", "released"))
+
+    def candidates(seen: DataFrame) -> DataFrame:
+        dated = seen.join(snapshots, "batch_id").groupBy(*keys).agg(F.min("_at").alias(VALID_FROM))
+        rows = dated.select(hash_key(*keys).alias(HASH_KEY), VALID_FROM, F.lit(BEER_SOURCE).alias(SOURCE), *(c.alias(n) for n, c in columns.items()))
+        return rows.join(known.select(HASH_KEY), HASH_KEY, "left_anti").select(*schema.fieldNames())
 
     def each(batch: DataFrame, epoch: int) -> None:
-        ids = batch.where(valid_keys(batch)).select("batch_id", "id").distinct()
-        ids = _with_waiting(ids, batches, f"{out_root}/unscheduled", epoch)
-        dated = ids.join(snapshots, "batch_id").groupBy("id").agg(F.min("_at").alias(VALID_FROM))
-        rows = dated.select(
-            hash_key("id").alias(HASH_KEY),
-            F.col(VALID_FROM).cast("timestamp_ntz").alias(VALID_FROM),
-            F.lit(BEER_SOURCE).alias(SOURCE),
-            parse_whole("id").alias("id"),
-        ).join(hub.select(HASH_KEY), HASH_KEY, "left_anti")
-        earlier = _earlier_appends(spark, appended_path, epoch)
-        known = earlier.select(HASH_KEY, F.col(VALID_FROM).alias("_known"))
-        fresh = rows.join(known, HASH_KEY, "left").groupBy(*rows.columns).agg(
-            F.min("_known").alias("_known")
-        )
-        fresh = fresh.where(F.col("_known").isNull() | (F.col(VALID_FROM) < F.col("_known")))
+        seen = batch.where(valid_keys(batch)).select("batch_id", *keys).distinct()
+        rows = candidates(_with_waiting(seen, batches, waiting, epoch))
+        earlier = _read_epochs(spark, appended, T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
+        earlier = earlier.where(F.col("epoch") < epoch).groupBy(HASH_KEY).agg(F.min(VALID_FROM).alias("_known"))
+        fresh = rows.join(earlier, HASH_KEY, "left").where(F.col("_known").isNull() | (F.col(VALID_FROM) < F.col("_known")))
         # The plan reads only earlier epochs' folders (pruned by the epoch filter),
         # so replacing this epoch's folder on a replay cannot lose its input.
-        write_parquet(fresh.select(*HUB_SCHEMA.fieldNames()), f"{appended_path}/epoch={epoch}",
-                      check_inputs=False)
+        write_parquet(fresh.drop("_known"), f"{appended}/epoch={epoch}", check_inputs=False)
 
     _run(read_landing(spark, landing), each, checkpoint)
-    return appended_hub_rows(spark, appended_path)
+    # What has waited and is scheduled now. Rows that a later epoch took up already are candidates
+    # a second time, which changes nothing.
+    seen = T.StructType([FEED_SCHEMA["batch_id"], *(FEED_SCHEMA[k] for k in keys)])
+    write_parquet(candidates(_read_epochs(spark, waiting, seen).distinct()), released, check_inputs=False)
+    found = _read_epochs(spark, appended, schema).unionByName(_read_epochs(spark, released, schema))
+    rest = [c for c in schema.fieldNames() if c != HASH_KEY]
+    first = found.groupBy(HASH_KEY).agg(F.min(F.struct(VALID_FROM, *(c for c in rest if c != VALID_FROM))).alias("_r"))
+    return first.select(HASH_KEY, *(F.col(f"_r.{c}") for c in rest))
 
 
-def _earlier_appends(spark: SparkSession, path: str, epoch: int) -> DataFrame:
-    schema = T.StructType(HUB_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    df = _read_epochs(spark, path, schema)
-    return df.where(F.col("epoch") < epoch).select(*HUB_SCHEMA.fieldNames())
+def hub_append_stream(
+    spark: SparkSession,
+    landing: str,
+    batches: DataFrame,
+    hub: DataFrame,
+    out_root: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Append the beer keys that the hub lacks, as ``_append_stream`` does; returns them."""
+    columns = {"id": parse_whole("id")}
+    return _append_stream(spark, landing, batches, "hub_beer", ["id"], hub, columns, out_root, checkpoint)
 
 
-def appended_hub_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The appended hub rows: the earliest candidate of each key."""
-    df = _read_epochs(spark, path, HUB_SCHEMA)
-    first = df.groupBy(HASH_KEY).agg(F.min(F.struct(VALID_FROM, SOURCE, "id")).alias("_r"))
-    return first.select(HASH_KEY, "_r.*").select(*HUB_SCHEMA.fieldNames())
+def effectivity_open_stream(
+    spark: SparkSession,
+    landing: str,
+    batches: DataFrame,
+    satl: DataFrame,
+    out_root: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Open a period for each brewery-beer pair without an open one, as ``_append_stream`` does;
+    returns the periods opened.
+
+    A micro-batch is only part of the source, so pairs that it lacks are not closed: a beer
+    that moved has open periods with both breweries until a whole snapshot is loaded."""
+    open_rows = satl.where(F.col(VALID_TO).isNull())
+    columns = {VALID_TO: F.lit(None).cast("timestamp_ntz")}
+    return _append_stream(
+        spark, landing, batches, "satl_brewery_beer", ["brewery_id", "id"], open_rows, columns, out_root, checkpoint
+    )
+
+
+def _last_epoch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last epoch that the stream finished."""
+    try:
+        done = spark.read.text(f"{checkpoint}/commits").select("_metadata.file_name").distinct().collect()
+    except AnalysisException:
+        return None
+    return max((int(r.file_name) for r in done), default=None)
 
 
 def stream_load_id(checkpoint: str, epoch: int, batch_id: int) -> int:
@@ -172,15 +212,15 @@ def vault_stream_load(
     epoch skips what it already committed, and a second stream into the same
     vault never reuses an id. A batch may land in several files: what comes after
     the first is loaded at the next free time. Rows of a batch that ``batches``
-    lacks wait for a micro-batch that knows it.
+    lacks wait until a run knows it, whether or not more files have landed by then.
     """
     from vaultforge.plans.loading import load_batch
 
     landed = batches.select("batch_id", "landed_at")
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        staged_path = f"{staging_root}/epoch={epoch}"
-        rows = _with_waiting(batch, batches, f"{staging_root}/unscheduled", epoch)
+    waiting = f"{staging_root}/unscheduled"
+
+    def load(rows: DataFrame, staged_path: str, load_id_of: Callable[[int], int]) -> None:
         write_parquet(dedupe(cleanse(rows)), staged_path, check_inputs=False)
         staged = spark.read.parquet(staged_path)
         parts = (
@@ -188,7 +228,7 @@ def vault_stream_load(
             .orderBy("landed_at", "batch_id").collect()
         )
         for part in parts:
-            load_id = stream_load_id(checkpoint, epoch, part.batch_id)
+            load_id = load_id_of(part.batch_id)
             if store.is_committed(load_id):
                 continue
             rows = staged.where(F.col("batch_id") == part.batch_id)
@@ -197,5 +237,17 @@ def vault_stream_load(
                 ts = latest + dt.timedelta(microseconds=1)
             load_batch(store, rows, load_id, ts, part.batch_id, close_missing=False)
 
+    def released_id(epoch: int, batch_id: int) -> int:
+        return stream_load_id(f"{checkpoint}#waiting", epoch, batch_id)
+
+    def each(batch: DataFrame, epoch: int) -> None:
+        rows = _with_waiting(batch, batches, waiting, epoch, lambda b: store.is_committed(released_id(epoch - 1, b)))
+        load(rows, f"{staging_root}/epoch={epoch}", lambda b: stream_load_id(checkpoint, epoch, b))
+
     _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
+    last = _last_epoch(spark, checkpoint)
+    if last is not None:
+        rows = _read_epochs(spark, f"{waiting}/epoch={last}", FEED_SCHEMA).join(landed.select("batch_id"), "batch_id", "left_semi")
+        if not rows.isEmpty():
+            load(rows, f"{staging_root}/released={last}", lambda b: released_id(last, b))
     return store.commit_log().select("load_id", "load_ts", "batch_id", *COUNT_COLUMNS)
