@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from tests.helpers import diff, duck_rows, rows_of
-from vaultforge.plans import history, loading, maintenance, staging_jobs, views
+from vaultforge.plans import history, loading, maintenance, staging_jobs, stored_vault, views
 from vaultforge.plans.oracle import ORACLE_SQL
 
-MODULES = (staging_jobs, loading, views, history, maintenance)
+MODULES = (staging_jobs, loading, views, history, maintenance, stored_vault)
 TABLES = (
     "beer_feed", "load_batches", "hub_beer", "hub_brewery", "link_brewery_beer",
     "sat_beer", "sat_brewery", "satl_brewery_beer",

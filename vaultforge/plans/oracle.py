@@ -38,21 +38,29 @@ _B1 = "(SELECT snapshot_at FROM load_batches WHERE batch_id = 1)"
 _KEYS1 = f"(SELECT DISTINCT id, brewery_id FROM ({CLEANSED_SQL}) WHERE batch_id = 1)"
 
 
-def _view(valid: str, known: str) -> str:
+def _view(valid: str, known: str = "true", names: str = "{}") -> str:
+    """Pairs with the attributes of both sides. ``valid`` selects satellite rows, ``known`` hub and
+    link rows, and ``names`` makes the tables' names."""
+
+    def attributes(entity: str, columns: str) -> str:
+        hub, sat = names.format(f"hub_{entity}"), names.format(f"sat_{entity}")
+        return f"""(SELECT ids.hash_key AS {entity}_hash_key, ids.id AS {entity}_id, {columns}
+      FROM (SELECT hash_key, id FROM {hub} WHERE {known}) ids
+      JOIN (SELECT hash_key, {columns} FROM {sat} WHERE {valid}) versions USING (hash_key))"""
+
     return f"""
-SELECT hb.id AS brewery_id, sb.brewer, sb.city, he.id AS beer_id, se.name, se.style
-FROM hub_brewery hb
-JOIN sat_brewery sb ON sb.hash_key = hb.hash_key AND {valid.format(t='sb')}
-JOIN link_brewery_beer l ON l.brewery_hash_key = hb.hash_key AND {known.format(t='l')}
-JOIN satl_brewery_beer e ON e.hash_key = l.hash_key AND {valid.format(t='e')}
-JOIN hub_beer he ON he.hash_key = l.beer_hash_key AND {known.format(t='he')}
-JOIN sat_beer se ON se.hash_key = he.hash_key AND {valid.format(t='se')}
-WHERE {known.format(t='hb')}
+SELECT brewery_id, brewer, city, beer_id, name, style
+FROM (SELECT hash_key FROM {names.format('satl_brewery_beer')} WHERE {valid}) periods
+JOIN (SELECT hash_key, brewery_hash_key, beer_hash_key FROM {names.format('link_brewery_beer')} WHERE {known}) pairs
+  USING (hash_key)
+JOIN {attributes('beer', 'name, style')} beers USING (beer_hash_key)
+JOIN {attributes('brewery', 'brewer, city')} breweries USING (brewery_hash_key)
 """
 
 
 _AT = "TIMESTAMP '2023-05-15 00:00:00'"
-_VALID_AT = "{t}.valid_from <= " + _AT + " AND ({t}.valid_to IS NULL OR " + _AT + " < {t}.valid_to)"
+_KNOWN_AT = f"valid_from <= {_AT}"
+_VALID_AT = f"{_KNOWN_AT} AND (valid_to IS NULL OR {_AT} < valid_to)"
 
 ORACLE_SQL: dict[str, str] = {
     "stage_cleanse": CLEANSED_SQL,
@@ -128,8 +136,8 @@ SELECT hash_key, valid_from,
        source, name, alcohol_by_volume, international_bitterness_units, description, style, category
 FROM sat_beer s
 """,
-    "current_view": _view("{t}.valid_to IS NULL", "true"),
-    "as_of_view": _view(_VALID_AT, "{t}.valid_from <= " + _AT),
+    "current_view": _view("valid_to IS NULL"),
+    "as_of_view": _view(_VALID_AT, _KNOWN_AT),
     "sat_current": "SELECT * FROM sat_beer WHERE valid_to IS NULL",
     "beer_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_beer WHERE hash_key = md5('6')",
     "brewery_history": "SELECT *, valid_to IS NULL AS is_current FROM sat_brewery WHERE hash_key = md5('1')",
@@ -520,14 +528,8 @@ SELECT CAST(1 AS BIGINT) AS batch_id,
 """,
     "reconcile_vault_with_snapshot": f"""
 WITH {_post_load_tables()},
-vault AS (
-  SELECT DISTINCT hb.id AS brewery_id, sb.brewer, sb.city, he.id AS beer_id, se.name, se.style
-  FROM post_hub_brewery hb
-  JOIN post_sat_brewery sb ON sb.hash_key = hb.hash_key AND sb.valid_to IS NULL
-  JOIN post_link l ON l.brewery_hash_key = hb.hash_key
-  JOIN post_satl e ON e.hash_key = l.hash_key AND e.valid_to IS NULL
-  JOIN post_hub_beer he ON he.hash_key = l.beer_hash_key
-  JOIN post_sat_beer se ON se.hash_key = he.hash_key AND se.valid_to IS NULL),
+post_link_brewery_beer AS (FROM post_link), post_satl_brewery_beer AS (FROM post_satl),
+vault AS (SELECT DISTINCT * FROM ({_view('valid_to IS NULL', names='post_{}')})),
 snap AS (
   SELECT DISTINCT {_whole('brewery_id')} AS brewery_id, brewer, city, {_whole('id')} AS beer_id, name, style
   FROM {_STAGED1})
@@ -546,6 +548,26 @@ WHERE {_num('f.id')} AND {_num('f.brewery_id')}
   AND NOT EXISTS (SELECT 1 FROM hub_beer h WHERE h.hash_key = md5(f.id))
 GROUP BY f.id
 """
+ORACLE_SQL["stream_effectivity_open"] = f"""
+SELECT md5(brewery_id || ';' || id) AS hash_key, min(snapshot_at) AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to,
+       'beer_database' AS source
+FROM beer_feed JOIN load_batches USING (batch_id)
+WHERE {_num('id')} AND {_num('brewery_id')}
+  AND md5(brewery_id || ';' || id) NOT IN (SELECT hash_key FROM satl_brewery_beer WHERE valid_to IS NULL)
+GROUP BY brewery_id, id
+"""
+# Loads undone from the vault's last load on.
+_SINCE = "TIMESTAMP '2023-10-02 00:00:00'"
+ORACLE_SQL["vault_rollback_loads"] = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, hash_key, valid_from, {valid_to} AS valid_to,
+       CASE WHEN valid_from >= {_SINCE} THEN 'removed' ELSE 'reopened' END AS action
+FROM {table} WHERE valid_from >= {_SINCE} OR {valid_to} >= {_SINCE}"""
+    for table, valid_to in (
+        *((t, "CAST(NULL AS TIMESTAMP)") for t in ("hub_beer", "hub_brewery", "link_brewery_beer")),
+        *((t, "valid_to") for t in ("sat_beer", "sat_brewery", "satl_brewery_beer")),
+    )
+)
 # Of several open rows sharing the latest valid_from, the smallest row stays open.
 ORACLE_SQL["close_duplicate_open_rows"] = f"""
 WITH o AS (SELECT *, count(*) OVER (PARTITION BY hash_key) AS n, max(valid_from) OVER (PARTITION BY hash_key) AS m
