@@ -41,8 +41,11 @@ def count_words(docs: DataFrame, text: str = "text", shortest: int = 6, least: i
 
     Words are the longest runs of the letters A to Z and U+00C0 to U+00FF; only A to Z are
     lower-cased. Words under ``shortest`` letters and with under ``least`` occurrences are left out.
-    Null and empty texts have no words; repeated rows count each time.
+    Null and empty texts have no words; repeated rows count each time. ``shortest`` is at least
+    LONGEST, the length from which on every edit leaves a gram intact.
     """
+    if shortest < LONGEST:
+        raise ValueError(f"words of under {LONGEST} letters have no gram that every edit leaves intact")
     word = re.compile("[a-zÀ-ÿ]{%d,}" % shortest)
 
     def run(batches):
