@@ -92,3 +92,14 @@ def test_link_periods_open_at_the_earliest_snapshot(spark, sf0001, batches):
         if r.h not in open_now:
             want[r.h] = min(r.snapshot_at, want.get(r.h, r.snapshot_at))
     assert want and rows(found) == Counter((h, t, None, "beer_database") for h, t in want.items())
+
+
+def test_files_that_landed_together_are_one_load(spark, sf0001, batches):
+    root = new_run_dir(spark, "together")
+    store = VaultStore(spark, f"{root}/vault", base_dir=sf0001)
+    for batch_id in (1, 2):
+        land(spark, sf0001, batch_id, f"{root}/landing", files=3)
+        log = feed_stream.vault_stream_load(
+            spark, f"{root}/landing/*/*.parquet", batches, store, f"{root}/checkpoint", f"{root}/staging", files_per_batch=None
+        )
+    assert [r.batch_id for r in log.orderBy("load_ts").collect()] == [1, 2]

@@ -1,6 +1,8 @@
 """Streaming the landed feed: quarantine, hub appends and continuous vault loads.
 
-Files are read in landing order, one file per micro-batch. Every sink is a
+Files are read in landing order, by default one file per micro-batch; where
+snapshots land in several files, ``files_per_batch=None`` takes all that have landed
+since the last run at once. Every sink is a
 ``foreachBatch`` that writes each micro-batch's output to a folder named by its
 epoch, replaced whole when an epoch runs again. Together with the stream's
 checkpoint (which replays an unfinished epoch with the same files) this gives
@@ -36,14 +38,12 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """The landing folder as a stream of feed rows, oldest file first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, each, checkpoint: str) -> None:
@@ -63,7 +63,9 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def quarantine_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str) -> DataFrame:
+def quarantine_stream(
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_batch: int | None = 1
+) -> DataFrame:
     """Divert rows with invalid keys to ``<out_root>/quarantine``; valid rows go on,
     unchanged, to ``<out_root>/valid`` for staging. Returns the quarantine table."""
 
@@ -73,7 +75,7 @@ def quarantine_stream(spark: SparkSession, landing: str, out_root: str, checkpoi
         write_parquet(batch.where(valid_keys(batch)), f"{out_root}/valid/epoch={epoch}")
         batch.unpersist()
 
-    _run(read_landing(spark, landing), each, checkpoint)
+    _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
     return _read_epochs(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
 
 
@@ -104,6 +106,7 @@ def _append_stream(
     columns: dict[str, Column],
     out_root: str,
     checkpoint: str,
+    files_per_batch: int | None,
 ) -> DataFrame:
     """Append a row to ``table`` for each key that ``known`` lacks, dated by the earliest snapshot
     holding it.
@@ -134,7 +137,7 @@ def _append_stream(
         # so replacing this epoch's folder on a replay cannot lose its input.
         write_parquet(fresh.drop("_known"), f"{appended}/epoch={epoch}", check_inputs=False)
 
-    _run(read_landing(spark, landing), each, checkpoint)
+    _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
     # What has waited and is scheduled now. Rows that a later epoch took up already are candidates
     # a second time, which changes nothing.
     seen = T.StructType([FEED_SCHEMA["batch_id"], *(FEED_SCHEMA[k] for k in keys)])
@@ -152,10 +155,11 @@ def hub_append_stream(
     hub: DataFrame,
     out_root: str,
     checkpoint: str,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Append the beer keys that the hub lacks, as ``_append_stream`` does; returns them."""
     columns = {"id": parse_whole("id")}
-    return _append_stream(spark, landing, batches, "hub_beer", ["id"], hub, columns, out_root, checkpoint)
+    return _append_stream(spark, landing, batches, "hub_beer", ["id"], hub, columns, out_root, checkpoint, files_per_batch)
 
 
 def effectivity_open_stream(
@@ -165,6 +169,7 @@ def effectivity_open_stream(
     satl: DataFrame,
     out_root: str,
     checkpoint: str,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Open a period for each brewery-beer pair without an open one, as ``_append_stream`` does;
     returns the periods opened.
@@ -174,7 +179,8 @@ def effectivity_open_stream(
     open_rows = satl.where(F.col(VALID_TO).isNull())
     columns = {VALID_TO: F.lit(None).cast("timestamp_ntz")}
     return _append_stream(
-        spark, landing, batches, "satl_brewery_beer", ["brewery_id", "id"], open_rows, columns, out_root, checkpoint
+        spark, landing, batches, "satl_brewery_beer", ["brewery_id", "id"], open_rows, columns, out_root, checkpoint,
+        files_per_batch,
     )
 
 
@@ -199,7 +205,7 @@ def vault_stream_load(
     store: VaultStore,
     checkpoint: str,
     staging_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Load landed feed files into the vault as they arrive.
 
