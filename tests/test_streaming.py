@@ -103,3 +103,24 @@ def test_files_that_landed_together_are_one_load(spark, sf0001, batches):
             spark, f"{root}/landing/*/*.parquet", batches, store, f"{root}/checkpoint", f"{root}/staging", files_per_batch=None
         )
     assert [r.batch_id for r in log.orderBy("load_ts").collect()] == [1, 2]
+
+
+def written_plans(monkeypatch):
+    """The physical plans of what a stream writes from now on."""
+    plans, write = [], feed_stream.write_parquet
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(feed_stream, "write_parquet", noted)
+    return plans
+
+
+def test_quarantine_keeps_no_rows_in_memory(spark, sf0001, monkeypatch):
+    root = new_run_dir(spark, "uncached")
+    land(spark, sf0001, 1, f"{root}/landing", files=3)
+    plans = written_plans(monkeypatch)
+    args = (f"{root}/landing/*/*.parquet", f"{root}/out", f"{root}/checkpoint")
+    assert not feed_stream.quarantine_stream(spark, *args, files_per_batch=None).isEmpty()
+    assert len(plans) == 2 and not any("InMemoryTableScan" in p for p in plans)

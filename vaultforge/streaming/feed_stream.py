@@ -70,10 +70,10 @@ def quarantine_stream(
     unchanged, to ``<out_root>/valid`` for staging. Returns the quarantine table."""
 
     def each(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        # Both read the landed files: the quarantine needs few columns, and cached rows take
+        # several times the room of the files.
         write_parquet(quarantine(batch), f"{out_root}/quarantine/epoch={epoch}")
         write_parquet(batch.where(valid_keys(batch)), f"{out_root}/valid/epoch={epoch}")
-        batch.unpersist()
 
     _run(read_landing(spark, landing, files_per_batch), each, checkpoint)
     return _read_epochs(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA)
