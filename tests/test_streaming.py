@@ -124,3 +124,16 @@ def test_quarantine_keeps_no_rows_in_memory(spark, sf0001, monkeypatch):
     args = (f"{root}/landing/*/*.parquet", f"{root}/out", f"{root}/checkpoint")
     assert not feed_stream.quarantine_stream(spark, *args, files_per_batch=None).isEmpty()
     assert len(plans) == 2 and not any("InMemoryTableScan" in p for p in plans)
+
+
+def broadcast_keys(plans):
+    return [line for p in plans for line in p.splitlines() if "BroadcastHashJoin" in line and "hash_key" in line]
+
+
+def test_stored_beer_keys_are_not_broadcast(spark, sf0001, batches, monkeypatch):
+    root = new_run_dir(spark, "hub-joins")
+    land(spark, sf0001, 1, f"{root}/landing", files=2)
+    plans = written_plans(monkeypatch)
+    args = (f"{root}/landing/*/*.parquet", batches, read_table(spark, sf0001, "hub_beer"), f"{root}/out", f"{root}/checkpoint")
+    feed_stream.hub_append_stream(spark, *args)
+    assert plans and not broadcast_keys(plans)

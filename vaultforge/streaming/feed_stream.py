@@ -117,6 +117,9 @@ def _append_stream(
     are the earliest candidate per key, so landing order does not change them.
     Keys of a batch that ``batches`` lacks wait until a run knows it, whether or not
     more files have landed by then.
+
+    Stored keys are joined by sorting, never by broadcast: every micro-batch would send
+    them all through the driver again.
     """
     snapshots = batches.select("batch_id", F.col("snapshot_at").cast("timestamp_ntz").alias("_at"))
     schema = BEER_VAULT.schema(table)
@@ -125,14 +128,14 @@ def _append_stream(
     def candidates(seen: DataFrame) -> DataFrame:
         dated = seen.join(snapshots, "batch_id").groupBy(*keys).agg(F.min("_at").alias(VALID_FROM))
         rows = dated.select(hash_key(*keys).alias(HASH_KEY), VALID_FROM, F.lit(BEER_SOURCE).alias(SOURCE), *(c.alias(n) for n, c in columns.items()))
-        return rows.join(known.select(HASH_KEY), HASH_KEY, "left_anti").select(*schema.fieldNames())
+        return rows.join(known.select(HASH_KEY).hint("merge"), HASH_KEY, "left_anti").select(*schema.fieldNames())
 
     def each(batch: DataFrame, epoch: int) -> None:
         seen = batch.where(valid_keys(batch)).select("batch_id", *keys).distinct()
         rows = candidates(_with_waiting(seen, batches, waiting, epoch))
         earlier = _read_epochs(spark, appended, T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))
         earlier = earlier.where(F.col("epoch") < epoch).groupBy(HASH_KEY).agg(F.min(VALID_FROM).alias("_known"))
-        fresh = rows.join(earlier, HASH_KEY, "left").where(F.col("_known").isNull() | (F.col(VALID_FROM) < F.col("_known")))
+        fresh = rows.join(earlier.hint("merge"), HASH_KEY, "left").where(F.col("_known").isNull() | (F.col(VALID_FROM) < F.col("_known")))
         # The plan reads only earlier epochs' folders (pruned by the epoch filter),
         # so replacing this epoch's folder on a replay cannot lose its input.
         write_parquet(fresh.drop("_known"), f"{appended}/epoch={epoch}", check_inputs=False)
