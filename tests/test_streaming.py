@@ -137,3 +137,12 @@ def test_stored_beer_keys_are_not_broadcast(spark, sf0001, batches, monkeypatch)
     args = (f"{root}/landing/*/*.parquet", batches, read_table(spark, sf0001, "hub_beer"), f"{root}/out", f"{root}/checkpoint")
     feed_stream.hub_append_stream(spark, *args)
     assert plans and not broadcast_keys(plans)
+
+
+def test_stored_link_periods_are_not_broadcast(spark, sf0001, batches, monkeypatch):
+    root = new_run_dir(spark, "period-joins")
+    land(spark, sf0001, 1, f"{root}/landing", files=2)
+    plans = written_plans(monkeypatch)
+    satl = read_table(spark, sf0001, "satl_brewery_beer")
+    feed_stream.effectivity_open_stream(spark, f"{root}/landing/*/*.parquet", batches, satl, f"{root}/out", f"{root}/checkpoint")
+    assert plans and not broadcast_keys(plans)
