@@ -63,6 +63,7 @@ class Satellite:
     keys: tuple[str, ...]  # staged columns hashed to the parent's hash key
     payload: tuple[tuple[str, str], ...] = ()  # (column, Spark SQL type)
     effectivity: bool = False
+    key_repeats: bool = True  # many staged rows may carry one key, as a brewery's beers do
 
     @property
     def payload_columns(self) -> list[str]:
@@ -161,7 +162,7 @@ BEER_VAULT = VaultModel(
         ),
     ),
     satellites=(
-        Satellite("sat_beer", ("id",), BEER_PAYLOAD),
+        Satellite("sat_beer", ("id",), BEER_PAYLOAD, key_repeats=False),
         Satellite("sat_brewery", ("brewery_id",), BREWERY_PAYLOAD),
         Satellite("satl_brewery_beer", ("brewery_id", "id"), (), effectivity=True),
     ),

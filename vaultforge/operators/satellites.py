@@ -28,12 +28,18 @@ from vaultforge.functions import hash_key
 from vaultforge.model import HASH_KEY, SOURCE, VALID_FROM, VALID_TO, Satellite
 
 
-def staged_payloads(staged: DataFrame, spec: Satellite) -> DataFrame:
-    """Distinct (hash_key, payload) of the staged rows, typed as the satellite declares."""
-    return staged.select(
+def staged_payloads(staged: DataFrame, spec: Satellite, by_key: bool = False) -> DataFrame:
+    """Distinct (hash_key, payload) of the staged rows, typed as the satellite declares.
+
+    With ``by_key`` they come partitioned by hash key. Payloads of keys that repeat are made
+    distinct first, so that a hot key sends few rows; all others are shuffled only once."""
+    rows = staged.select(
         hash_key(*spec.keys).alias(HASH_KEY),
         *[F.col(c).cast(t).alias(c) for c, t in spec.payload],
-    ).distinct()
+    )
+    if not by_key:
+        return rows.distinct()
+    return rows.distinct().repartition(HASH_KEY) if spec.key_repeats else rows.repartition(HASH_KEY).distinct()
 
 
 def conform(staged: DataFrame, spec: Satellite, ts: Column, source: str) -> DataFrame:
@@ -150,15 +156,14 @@ def load_changes(
 
     Equals inserting the new versions, then closing superseded rows, then closing
     rows of missing keys. The open rows and the batch's distinct payloads are
-    brought together by one shuffle on the hash key; every per-key decision is a
-    window over that key's few rows (its open versions and its distinct staged
-    payloads, both bounded by the number of loads, however hot the key is in the
-    raw feed, because the payloads are made distinct map-side first). An
+    brought together by one shuffle on the hash key, which open rows that come
+    partitioned by it are spared; every per-key decision is a window over that
+    key's few rows (its open versions and its distinct staged payloads). An
     effectivity satellite (empty payload) has no supersede step.
     """
     cols = spec.payload_columns
     old = open_rows.select(HASH_KEY, VALID_FROM, VALID_TO, SOURCE, *cols).withColumn("_old", F.lit(True))
-    new = staged_payloads(staged, spec).select(
+    new = staged_payloads(staged, spec, by_key=True).select(
         HASH_KEY,
         F.lit(None).cast("timestamp_ntz").alias(VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(VALID_TO),

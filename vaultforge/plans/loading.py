@@ -67,7 +67,7 @@ def load_batch(
     for sat in model.satellites:
         steps.append(lambda sat=sat: store.write_satellite(
             sat.name, load_id,
-            sat_ops.load_changes(store.open_rows(sat.name), staged, sat, t, source, keep_empty, close_missing).where(changed)))
+            sat_ops.load_changes(store.open_rows_by_key(sat.name), staged, sat, t, source, keep_empty, close_missing).where(changed)))
     # Each table's load reads only the snapshot and that table, so the six
     # Spark jobs run concurrently; the commit waits for all of them.
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

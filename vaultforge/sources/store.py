@@ -29,7 +29,7 @@ import json
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,6 +219,21 @@ class VaultStore:
         same = F.col(HASH_KEY).eqNullSafe(F.col("_k")) & F.col(VALID_FROM).eqNullSafe(F.col("_f"))
         return rows.unionByName(opened).join(closed, same, "left_anti")
 
+    def open_rows_by_key(self, table: str) -> DataFrame:
+        """The same rows partitioned by hash key, as a load needs them.
+
+        One shuffle serves both to drop what later loads closed and to bring together the rows
+        of a key, where a join on key and valid_from would shuffle whole rows a second time."""
+        rows = self._whole(table, ANY, OPEN).where(F.col(VALID_TO).isNull())
+        opened = self._changes(table, True)
+        if opened is None:
+            return rows.repartition(HASH_KEY)
+        closed = self._changes(table, False).select(HASH_KEY, VALID_FROM, F.lit(True).alias("_closed"))
+        rows = rows.unionByName(opened).withColumn("_closed", F.lit(False))
+        same = Window.partitionBy(HASH_KEY, VALID_FROM)
+        both = rows.unionByName(closed, allowMissingColumns=True).repartition(HASH_KEY)
+        return both.withColumn("_closed", F.max("_closed").over(same)).where(~F.col("_closed")).drop("_closed")
+
     def closed_rows(self, table: str) -> DataFrame:
         """Satellite rows with a valid_to."""
         rows = self._whole(table, ANY, CLOSED).where(F.col(VALID_TO).isNotNull())
