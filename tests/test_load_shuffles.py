@@ -1,4 +1,4 @@
-"""What a load shuffles: whole satellite rows once."""
+"""What a load shuffles: whole satellite rows once, and links without the hashes of their hubs."""
 
 import datetime as dt
 from collections import Counter
@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultforge.functions import ts_literal
-from vaultforge.model import BEER_SOURCE, BEER_VAULT, VALID_FROM
+from vaultforge.model import BEER_SOURCE, BEER_VAULT, HASH_KEY, VALID_FROM
+from vaultforge.operators.hubs import link_new_rows
 from vaultforge.operators.satellites import load_changes
 from vaultforge.plans.inputs import STAGED_SCHEMA
 from vaultforge.session import new_run_dir
@@ -55,3 +56,12 @@ def test_a_load_shuffles_open_and_staged_rows_once(spark, no_broadcast):
     changes = load_changes(rows, staged(spark, ("1", "c")), spec, ts_literal(DAYS[2]), BEER_SOURCE)
     assert len(shuffles(changes)) == 2
     assert changes.where(F.col(VALID_FROM) == ts_literal(DAYS[2])).count() == 1
+
+
+def test_links_are_shuffled_without_hub_hashes(spark, no_broadcast):
+    link = spark.createDataFrame([], BEER_VAULT.schema("link_brewery_beer"))
+    new = link_new_rows(link, staged(spark, ("1", "a")), BEER_VAULT.link("link_brewery_beer"), ts_literal(DAYS[0]), BEER_SOURCE)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    join = max(plan.find("SortMergeJoin"), plan.find("ShuffledHashJoin"))
+    assert join > 0 and "AS beer_hash_key" in plan[:join] and "AS beer_hash_key" not in plan[join:]
+    assert [r[HASH_KEY] for r in new.collect()] == ["26d7e7fb6f0de817bcb55e9e04e482ad"]

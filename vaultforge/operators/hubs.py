@@ -42,10 +42,11 @@ def link_new_rows(
     hub hashes. A pair that returns after an absence is already stored.
     """
     keys = staged.select(*spec.keys).distinct()
-    rows = keys.select(
-        hash_key(*spec.keys).alias(HASH_KEY),
+    rows = keys.withColumn(HASH_KEY, hash_key(*spec.keys)).join(link.select(HASH_KEY), HASH_KEY, "left_anti")
+    # Hub hashes are longer than the keys, so they are made after the join has shuffled the rows.
+    return rows.select(
+        HASH_KEY,
         ts.alias(VALID_FROM),
         F.lit(source).alias(SOURCE),
         *[hash_key(k).alias(c) for k, c in zip(spec.keys, spec.hub_columns)],
     )
-    return rows.join(link.select(HASH_KEY), HASH_KEY, "left_anti")
