feed_snapshot_diff: shuffle each feed row once instead of three times

Symptom: Comparing feed snapshots shuffled several times as much data as the feed holds.
Evidence: On 582,496 feed rows (68 MB) 296 MB were written to shuffles and 406 MB read; both sides of the join of a batch with its predecessor shuffled whole beer rows again after cleansing.
Fix: Cleansed rows are partitioned by beer and brewery, so equal rows of all batches meet at once; each distinct row keeps the list of batches that hold it, and only ids and flags are shuffled after that.
Effect: at 1 GB of input CPU 383 -> 267 s, shuffle 3.03 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 84 MB; at 6 GB of input CPU 1244 -> 708 s, shuffle 18.31 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 394 -> 229 s, shuffle 3.08 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 285 -> 84 MB.

@@ -67,18 +67,19 @@ def valid_keys(df: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [is_number(k) for k in NUMERIC_KEYS])
 
 
-def cleanse(feed: DataFrame) -> DataFrame:
+def cleanse(feed: DataFrame, partition_by=KEY_TRIPLE) -> DataFrame:
     """Cleansed rows: valid keys only, typed, repeats and coordinate variants merged.
 
     Rows are grouped on the batch and all seventeen other staged columns except
     coordinates (NULLs group together); coordinates becomes the largest non-NULL
-    text of the group.
+    text of the group. They come hash partitioned by the given columns of the key
+    triple, for later steps that need the rows of these columns together.
     """
     typed = feed.where(valid_keys(feed)).select(*[_typed(c) for c in STAGED_COLUMNS])
     # The key comes first, so that deduplication needs no other sort.
     group = [*KEY_TRIPLE, *(c for c in STAGED_COLUMNS if c not in (*KEY_TRIPLE, "coordinates"))]
     merged = (
-        typed.repartition(*KEY_TRIPLE)
+        typed.repartition(*partition_by)
         .groupBy(*group)
         .agg(F.max("coordinates").alias("coordinates"))
     )

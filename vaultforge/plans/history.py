@@ -161,44 +161,41 @@ def feed_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Beers inserted, deleted or changed between consecutive feed snapshots.
 
     Each (batch, id) stands for the set of its distinct (brewery, payload) rows.
-    The sets are compared exactly without gathering them: distinct rows of each
-    batch are outer-joined, NULL-safely, to the distinct rows of its predecessor;
-    an id changed when some row has no partner, was inserted when the
-    predecessor has none of its rows, and deleted when the batch has none.
+    The sets are compared exactly without gathering them: each distinct row knows
+    the batches that hold it, and has a partner in a comparison if the other batch
+    is among them. An id changed when some row has no partner, was inserted when
+    the predecessor has none of its rows, and deleted when the batch has none.
     Batches are paired with their predecessor through the batch schedule.
+
+    Equal rows of all batches meet in the one shuffle of cleansing, which here goes
+    by beer and brewery; after it only ids and flags are shuffled.
     """
     cols = ["brewery_id"] + [c for c, _ in BEER_PAYLOAD]
-    rows = cleanse(read_feed(spark, tables_dir)).select("batch_id", "id", *cols).distinct()
+    cleansed = cleanse(read_feed(spark, tables_dir), partition_by=("id", "brewery_id"))
+    rows = cleansed.groupBy("id", *cols).agg(F.collect_set("batch_id").alias("_held_by"))
     order = Window.orderBy("snapshot_at", "batch_id")
     schedule = read_table(spark, tables_dir, "load_batches").select(
         "batch_id", F.lead("batch_id").over(order).alias("_next")
     )
-    later = schedule.where(F.col("_next").isNotNull()).select(F.col("_next").alias("batch_id"))
-    keys = ["batch_id", "id", *cols]
-    cur = rows.join(later, "batch_id").select(
-        *[F.col(k).alias(f"c_{k}") for k in keys], F.lit(1).alias("_cur")
-    )
-    prev = (
-        rows.join(schedule.where(F.col("_next").isNotNull()), "batch_id")
-        .withColumn("batch_id", F.col("_next"))
-        .select(*[F.col(k).alias(f"p_{k}") for k in keys], F.lit(1).alias("_prev"))
+    pairs = schedule.where(F.col("_next").isNotNull())
+    # A batch's rows take part in two comparisons: with the predecessor, and with the next batch.
+    as_later = pairs.select(
+        F.col("_next").alias("_batch"), F.col("batch_id").alias("_other"), "_next", F.lit(True).alias("_is_cur")
     )
-    match = [F.col(f"c_{k}").eqNullSafe(F.col(f"p_{k}")) for k in keys]
-    both = cur.join(prev, match, "full_outer").select(
-        F.coalesce("c_batch_id", "p_batch_id").alias("batch_id"),
-        F.coalesce("c_id", "p_id").alias("id"),
-        "_cur",
-        "_prev",
+    as_predecessor = pairs.select(
+        F.col("batch_id").alias("_batch"), F.col("_next").alias("_other"), "_next", F.lit(False).alias("_is_cur")
     )
-    per_id = both.groupBy("batch_id", "id").agg(
-        F.max("_cur").alias("_in_cur"),
-        F.max("_prev").alias("_in_prev"),
-        F.count(F.when(F.col("_cur").isNull() | F.col("_prev").isNull(), 1)).alias("_unmatched"),
+    in_batch = rows.select("id", "_held_by", F.explode("_held_by").alias("_batch"))
+    compared = in_batch.join(as_later.unionByName(as_predecessor), "_batch")
+    per_id = compared.groupBy(F.col("_next").alias("batch_id"), "id").agg(
+        F.bool_or("_is_cur").alias("_in_cur"),
+        F.bool_or(~F.col("_is_cur")).alias("_in_prev"),
+        F.bool_or(~F.array_contains("_held_by", F.col("_other"))).alias("_unmatched"),
     )
     change = (
-        F.when(F.col("_in_prev").isNull(), "inserted")
-        .when(F.col("_in_cur").isNull(), "deleted")
-        .when(F.col("_unmatched") > 0, "changed")
+        F.when(~F.col("_in_prev"), "inserted")
+        .when(~F.col("_in_cur"), "deleted")
+        .when(F.col("_unmatched"), "changed")
     )
     return per_id.select("batch_id", "id", change.alias("change")).where(F.col("change").isNotNull())
 
